@@ -11,7 +11,7 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 def parse_iso_date(text: Column) -> Column:
     """The date ``text`` names, or null unless it is a real ``yyyy-MM-dd`` date."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit(ISO_DATE_FORMAT)))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, ISO_DATE_FORMAT))
 
 
 def is_iso_date(text: Column) -> Column:

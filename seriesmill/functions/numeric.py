@@ -17,25 +17,26 @@ from pyspark.sql import functions as F
 # and 'Infinity' do not match.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+_INF = float("inf")
 
-def _trimmed_double(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double")
 
+def coerce_number(text: Column) -> Column:
+    """The number ``text`` spells, or null when it is not a finite decimal number.
 
-def is_decimal_text(text: Column) -> Column:
-    """True when ``text`` spells a finite decimal number (null text is false)."""
-    value = _trimmed_double(text)
-    return F.coalesce(text.rlike(DECIMAL_PATTERN) & value.isNotNull()
-                      & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))),
-                      F.lit(False))
+    The cast trims surrounding white space itself; the pattern rules out the
+    spellings the cast would also accept, and an overflow to infinity is
+    missing as well.
+    """
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(_INF), value)
 
 
-def coerce_number(text: Column) -> Column:
-    """The number ``text`` spells, or null when it is not a finite decimal number."""
-    return F.when(is_decimal_text(text), _trimmed_double(text))
+def is_decimal_text(text: Column) -> Column:
+    """True when ``text`` spells a finite decimal number (null text is false)."""
+    return F.coalesce(coerce_number(text).isNotNull(), F.lit(False))
 
 
 def strict_number(text: Column) -> Column:
     """The number ``text`` spells; raises when it is not a finite decimal number."""
-    return F.when(is_decimal_text(text), _trimmed_double(text)).otherwise(
-        F.raise_error(F.concat(F.lit("not a number: "), F.coalesce(text, F.lit("NULL")))))
+    return F.coalesce(coerce_number(text), F.raise_error(
+        F.concat(F.lit("not a number: "), F.coalesce(text, F.lit("NULL")))))

@@ -81,13 +81,14 @@ def _values_valid(feed: Column) -> Column:
     return F.when(feed == "indicator", ind).otherwise(F.lit(True))
 
 
-def body_problem(feed: Column = F.col("feed")) -> Column:
+def body_problem(feed: Column | None = None) -> Column:
     """The first reason a parsed body cannot be used, or null when it is usable.
 
     Needs the ``keys`` and ``body`` columns of :func:`parse_bodies`. The
     ``unknown_series`` test needs the spec table and is added by
     :func:`classify_payloads`.
     """
+    feed = F.col("feed") if feed is None else feed
     payload = F.col("payload")
     return (F.when(payload.isNull(), F.lit("null_body"))
             .when(payload.rlike(r"^\s*$"), F.lit("empty_body"))
@@ -145,42 +146,80 @@ def dedupe_landed(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["fetch_id"])
 
 
-def _usable(payloads: DataFrame, feed: str) -> DataFrame:
-    return (parse_bodies(payloads.where(F.col("feed") == feed))
-            .withColumn("reason", body_problem())
-            .where(F.col("reason").isNull()))
+def _raw_entries(feed: Column) -> Column:
+    """The body's dated entries as text: ``array<struct<day, open, high, low, close, volume, value>>``.
 
+    Only raw strings are taken inside the lambdas; parsing happens after the
+    explode, where expressions are compiled and shared sub-expressions are
+    evaluated once.
+    """
+    none = F.lit(None).cast("string")
+    bars = F.transform(
+        F.map_entries(F.col("body").getField(BARS_SECTION)),
+        lambda e: F.struct(e["key"].alias("day"),
+                           *[F.try_element_at(e["value"], F.lit(name)).alias(col) for name, col in BAR_FIELDS],
+                           none.alias("value")))
+    obs = F.transform(F.col("body").getField(OBSERVATIONS_SECTION),
+                      lambda e: F.struct(e["date"].alias("day"), *[none.alias(col) for _, col in BAR_FIELDS],
+                                         e["value"].alias("value")))
+    ind = F.transform(F.col("body").getField(INDICATOR_SECTION),
+                      lambda e: F.struct(e["date"].alias("day"), *[none.alias(col) for _, col in BAR_FIELDS],
+                                         e["value"].alias("value")))
+    return (F.when(feed == "bars", bars)
+            .when(feed == "observations", obs)
+            .when(feed == "indicator", ind))
 
-def explode_bar_fields(payloads: DataFrame) -> DataFrame:
-    """Usable bar bodies as ``fetch_id, series_id, fetched_at, date, fields`` (one row per day).
 
-    Copies of a fetch are not removed here; callers that need one row per
-    ``(fetch_id, date)`` either aggregate (the latest-fetch merge does) or
-    drop copies on these narrow rows.
+LANDED_COLUMNS = ["fetch_id", "series_id", "feed", "mode", "fetched_at", "landed_at", "reason",
+                  "date", "open", "high", "low", "close", "volume", "high_low", "value"]
+
+
+def decode_landing(payloads: DataFrame, series_spec: DataFrame | None = None) -> DataFrame:
+    """All landed responses decoded into one long table, parsing each body once.
+
+    One row per dated entry of a usable body, and a marker row with a null
+    ``date`` for a body that is unusable (``reason`` says why), usable but
+    without entries, or for an observation outside the request window. Bars fill
+    ``open`` .. ``high_low``; observations and indicators fill ``value``.
+    Landed copies of a fetch are not removed: every consumer either
+    aggregates by fetch or drops copies on these narrow rows.
     """
-    usable = _usable(payloads, "bars")
-    return (usable
-            .select("fetch_id", "series_id", "fetched_at",
-                    F.explode(F.col("body").getField(BARS_SECTION)).alias("day_key", "fields"))
-            .withColumn("date", parse_iso_date(F.col("day_key"))))
+    classified = classify_payloads(payloads, series_spec)
+    entries = F.when(F.col("reason").isNull(), _raw_entries(F.col("feed")))
+    rows = classified.select("fetch_id", "series_id", "feed", "mode", "window_start", "window_end",
+                             "fetched_at", "landed_at", "reason", F.explode_outer(entries).alias("e"))
+    typed = rows.select("fetch_id", "series_id", "feed", "mode", "window_start", "window_end",
+                        "fetched_at", "landed_at", "reason", parse_iso_date(F.col("e.day")).alias("date"),
+                        *[coerce_number(F.col(f"e.{c}")).alias(c) for _, c in BAR_FIELDS],
+                        coerce_number(F.col("e.value")).alias("value"))
+    outside = (F.col("date").isNotNull() & (F.col("feed") == "observations")
+               & ((F.col("date") < F.col("window_start")) | (F.col("date") > F.col("window_end"))))
+    inside = ~F.coalesce(outside, F.lit(False))
+    return (typed
+            .withColumn("date", F.when(inside, F.col("date")))
+            .withColumn("value", F.when(inside, F.col("value")))
+            .withColumn("high_low", F.col("high") - F.col("low"))
+            .select(*LANDED_COLUMNS))
+
+
+def _decoded(payloads: DataFrame, feed: str, columns: list[str], distinct_fetches: bool) -> DataFrame:
+    rows = (decode_landing(payloads.where(F.col("feed") == feed))
+            .where(F.col("reason").isNull() & F.col("date").isNotNull())
+            .select("fetch_id", "series_id", "fetched_at", "date", *columns))
+    if distinct_fetches:
+        rows = rows.dropDuplicates(["fetch_id", "date"])
+    return rows
 
 
 def decode_bars(payloads: DataFrame, distinct_fetches: bool = True) -> DataFrame:
-    """Usable bar bodies as typed daily bars.
+    """Usable bar bodies as typed daily bars, one row per ``(fetch_id, date)``.
 
     Columns: ``fetch_id, series_id, fetched_at, date, open, high, low, close,
     volume, high_low``. ``high_low`` is high minus low, null when either is
     missing. The metadata block is a separate top-level object and is never
     read as data.
     """
-    days = explode_bar_fields(payloads)
-    values = [coerce_number(F.element_at(F.col("fields"), F.lit(name))).alias(col)
-              for name, col in BAR_FIELDS]
-    bars = days.select("fetch_id", "series_id", "fetched_at", "date", *values)
-    bars = bars.withColumn("high_low", F.col("high") - F.col("low"))
-    if distinct_fetches:
-        bars = bars.dropDuplicates(["fetch_id", "date"])
-    return bars
+    return _decoded(payloads, "bars", [c for _, c in BAR_FIELDS] + ["high_low"], distinct_fetches)
 
 
 def decode_observations(payloads: DataFrame, distinct_fetches: bool = True) -> DataFrame:
@@ -189,19 +228,7 @@ def decode_observations(payloads: DataFrame, distinct_fetches: bool = True) -> D
     Only elements inside the request's inclusive window are kept; a null bound
     does not limit. Missing values ('.', empty, other text) stay as null rows.
     """
-    usable = _usable(payloads, "observations")
-    rows = (usable
-            .select("fetch_id", "series_id", "fetched_at", "window_start", "window_end",
-                    F.explode(F.col("body").getField(OBSERVATIONS_SECTION)).alias("obs"))
-            .select("fetch_id", "series_id", "fetched_at", "window_start", "window_end",
-                    parse_iso_date(F.col("obs.date")).alias("date"),
-                    coerce_number(F.col("obs.value")).alias("value")))
-    in_window = ((F.col("window_start").isNull() | (F.col("date") >= F.col("window_start")))
-                 & (F.col("window_end").isNull() | (F.col("date") <= F.col("window_end"))))
-    rows = rows.where(in_window).drop("window_start", "window_end")
-    if distinct_fetches:
-        rows = rows.dropDuplicates(["fetch_id", "date"])
-    return rows
+    return _decoded(payloads, "observations", ["value"], distinct_fetches)
 
 
 def decode_indicator(payloads: DataFrame, distinct_fetches: bool = True) -> DataFrame:
@@ -210,16 +237,22 @@ def decode_indicator(payloads: DataFrame, distinct_fetches: bool = True) -> Data
     A body is usable only when every element has a real date and a finite
     number, so any bad element rejects the whole response.
     """
-    usable = _usable(payloads, "indicator")
-    rows = (usable
-            .select("fetch_id", "series_id", "fetched_at",
-                    F.explode(F.col("body").getField(INDICATOR_SECTION)).alias("e"))
+    return _decoded(payloads, "indicator", ["value"], distinct_fetches)
+
+
+def _usable(payloads: DataFrame, feed: str) -> DataFrame:
+    return (parse_bodies(payloads.where(F.col("feed") == feed))
+            .withColumn("reason", body_problem())
+            .where(F.col("reason").isNull()))
+
+
+def explode_bar_fields(payloads: DataFrame) -> DataFrame:
+    """Usable bar bodies as ``fetch_id, series_id, fetched_at, day_key, fields, date``, one row per day."""
+    usable = _usable(payloads, "bars")
+    return (usable
             .select("fetch_id", "series_id", "fetched_at",
-                    parse_iso_date(F.col("e.date")).alias("date"),
-                    coerce_number(F.col("e.value")).alias("value")))
-    if distinct_fetches:
-        rows = rows.dropDuplicates(["fetch_id", "date"])
-    return rows
+                    F.explode(F.col("body").getField(BARS_SECTION)).alias("day_key", "fields"))
+            .withColumn("date", parse_iso_date(F.col("day_key"))))
 
 
 def bar_field_values(payloads: DataFrame) -> DataFrame:
