@@ -24,7 +24,15 @@ BAR = list(BAR_VALUE_COLUMNS)
 
 
 def _landed(t: Tables) -> DataFrame:
-    return decode_landing(t.feed_payloads, t.series_spec)
+    """The decoded landing table in its compact form, checkpointed once per run.
+
+    Every recipe, the status table and the quarantine read this one table, so
+    each response body is parsed once; the checkpoint in the shared folder
+    also cuts the lineage back to the JSON, so a lost executor recomputes from
+    the compact rows rather than from the bodies.
+    """
+    checkpoint_root(t.spark)
+    return R.reduce_landed(decode_landing(t.feed_payloads, t.series_spec)).checkpoint(eager=True)
 
 
 def stage_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +71,15 @@ def refreshed_tables(spark: SparkSession, data_dir: str) -> RefreshedTables:
 
 
 def refreshed_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refreshed rows of every series as ``series_id, date, value``: bar opens and scalar values."""
+    """Refreshed rows of every series as ``series_id, date, value``: bar opens and scalar values.
+
+    Checkpointed, since every panel operator reads these rows several times
+    (spans, alignment, the target's moving average).
+    """
     r = refreshed_tables(spark, data_dir)
-    return (r.bars.select("series_id", "date", F.col("open").alias("value"))
+    rows = (r.bars.select("series_id", "date", F.col("open").alias("value"))
             .unionByName(r.scalars.select("series_id", "date", "value")))
+    return rows.checkpoint(eager=True)
 
 
 def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -76,30 +89,27 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
     Writes the refreshed bar and scalar histories (one partition per series,
     sorted by date), the quarantined responses and the status table, each as
     a committed snapshot; a ``refresh_complete`` record marks the run done
-    after all of them. The decoded landing rows are persisted for the run so
-    each body is parsed once. Returns the snapshot paths by table name.
+    after all of them. The decoded landing rows are checkpointed once, so each
+    body is parsed once. Returns the snapshot paths by table name.
     """
     t = Tables(spark, data_dir)
     store = SnapshotStore(spark, root or f"{checkpoint_root(spark)}/staging")
     run_id = run_id or new_run_id()
-    landed = _landed(t).persist()
-    try:
-        bars = R.stage_bar_series(t.series_spec, landed, t.bar_history)
-        scalars = R.refreshed_scalars(t.series_spec, landed, t.scalar_history)
-        paths = {
-            "bar_history": store.write("bar_history", bars, run_id, partition_by=["series_id"],
-                                       sort_within=["series_id", "date"]),
-            "scalar_history": store.write("scalar_history", scalars, run_id, partition_by=["series_id"],
-                                          sort_within=["series_id", "date"]),
-            "quarantine": store.write("quarantine", quarantined(landed), run_id),
-        }
-        bars_written = store.read("bar_history", BAR_HISTORY, run_id)
-        scalars_written = store.read("scalar_history", SCALAR_HISTORY, run_id)
-        status = R.refresh_status(t.series_spec, landed, bars_written, scalars_written)
-        paths["refresh_status"] = store.write("refresh_status", status, run_id)
-        store.write("refresh_complete", spark.createDataFrame([(run_id,)], "run_id string"), run_id)
-    finally:
-        landed.unpersist()
+    landed = _landed(t)
+    bars = R.stage_bar_series(t.series_spec, landed, t.bar_history)
+    scalars = R.refreshed_scalars(t.series_spec, landed, t.scalar_history)
+    paths = {
+        "bar_history": store.write("bar_history", bars, run_id, partition_by=["series_id"],
+                                   sort_within=["series_id", "date"]),
+        "scalar_history": store.write("scalar_history", scalars, run_id, partition_by=["series_id"],
+                                      sort_within=["series_id", "date"]),
+        "quarantine": store.write("quarantine", quarantined(landed), run_id),
+    }
+    bars_written = store.read("bar_history", BAR_HISTORY, run_id)
+    scalars_written = store.read("scalar_history", SCALAR_HISTORY, run_id)
+    status = R.refresh_status(t.series_spec, landed, bars_written, scalars_written)
+    paths["refresh_status"] = store.write("refresh_status", status, run_id)
+    store.write("refresh_complete", spark.createDataFrame([(run_id,)], "run_id string"), run_id)
     paths["root"] = store.root
     paths["run_id"] = run_id
     return paths
