@@ -109,3 +109,96 @@ def ema_lagged(spark: SparkSession, data_dir: str, span: float = 30, lag: int =
 __all__ = ["sort_by_date", "nth_from_last", "first_row", "flag_duplicates", "date_floor",
            "drop_missing", "weekdays_only", "project_columns", "rename_with_prefix", "ema",
            "ema_lagged", "BAR_VALUE_COLUMNS"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the history jobs.
+
+SORT_BY_DATE_SQL = """
+with d as (select distinct series_id, date from bar_history
+           union select distinct series_id, date from scalar_history)
+select series_id, date, row_number() over (partition by series_id order by date)::bigint as position
+from d
+"""
+
+NTH_FROM_LAST_SQL = """
+with own as (
+  select distinct h.series_id, h.date from bar_history h join series_spec s using (series_id) where s.feed = 'bars'
+  union
+  select distinct h.series_id, h.date from scalar_history h join series_spec s using (series_id) where s.feed <> 'bars'),
+ranked as (select series_id, date, row_number() over (partition by series_id order by date desc) as rn from own)
+select s.series_id, s.lookback::int as lookback,
+       (select count(*) from own o where o.series_id = s.series_id)::bigint as rows,
+       (select max(r.date) from ranked r where r.series_id = s.series_id and r.rn = s.lookback) as nth_date
+from series_spec s where s.lookback is not null
+"""
+
+FIRST_ROW_SQL = """
+with h as (select distinct series_id, date, open as v from bar_history
+           union all select distinct series_id, date, value as v from scalar_history),
+firsts as (select series_id, min(date) as first_date from h group by series_id)
+select f.series_id, f.first_date, max(h.v) as first_value
+from firsts f join h on h.series_id = f.series_id and h.date = f.first_date
+group by f.series_id, f.first_date
+"""
+
+FLAG_DUPLICATES_SQL = """
+select 'bar_history' as table_name, series_id, date, count(*)::bigint as copies,
+  (count(open) = 0 or (count(open) = count(*) and min(open) = max(open)))
+  and (count(high) = 0 or (count(high) = count(*) and min(high) = max(high)))
+  and (count(low) = 0 or (count(low) = count(*) and min(low) = max(low)))
+  and (count(close) = 0 or (count(close) = count(*) and min(close) = max(close)))
+  and (count(volume) = 0 or (count(volume) = count(*) and min(volume) = max(volume)))
+  and (count(high_low) = 0 or (count(high_low) = count(*) and min(high_low) = max(high_low))) as identical
+from bar_history group by series_id, date having count(*) > 1
+union all
+select 'scalar_history', series_id, date, count(*)::bigint,
+  count(value) = 0 or (count(value) = count(*) and min(value) = max(value))
+from scalar_history group by series_id, date having count(*) > 1
+"""
+
+DATE_FLOOR_SQL = """
+with own as (
+  select distinct h.series_id, h.date, h.open as value from bar_history h
+    join series_spec s using (series_id) where s.feed = 'bars'
+  union all
+  select distinct h.series_id, h.date, h.value from scalar_history h
+    join series_spec s using (series_id) where s.feed <> 'bars')
+select o.series_id, o.date, o.value from own o join series_spec s using (series_id)
+where s.floor_date is null or o.date >= s.floor_date
+"""
+
+DROP_MISSING_SQL = """
+select distinct series_id, date, open from bar_history where open is not null and not isnan(open)
+"""
+
+WEEKDAYS_ONLY_SQL = """
+select distinct series_id, date, open from bar_history where isodow(date) <= 5
+"""
+
+PROJECT_COLUMNS_SQL = """
+select series_id, date, open from bar_history
+where series_id in (select series_id from panel_members where role = 'target')
+"""
+
+RENAME_WITH_PREFIX_SQL = """
+select s.series_id, f.source_field, s.prefix || substr(f.source_field, 3) as column_name
+from series_spec s,
+     (values ('1. open'), ('2. high'), ('3. low'), ('4. close'), ('5. volume')) f(source_field)
+where s.feed = 'bars'
+"""
+
+# The moving average by its definition: a weighted sum over all earlier rows.
+EMA_SQL = """
+with b as (select distinct series_id, date, open from bar_history),
+n as (select *, row_number() over (partition by series_id order by date) - 1 as t from b)
+select a.series_id, a.date, a.open,
+  sum(case when s.open is not null then pow(29.0 / 31.0, a.t - s.t) * s.open end)
+  / sum(case when s.open is not null then pow(29.0 / 31.0, a.t - s.t) end) as ema
+from n a join n s on a.series_id = s.series_id and s.t <= a.t
+group by a.series_id, a.date, a.open
+"""
+
+EMA_LAGGED_SQL = f"""
+with e as ({EMA_SQL})
+select series_id, date, lag(ema) over (partition by series_id order by date) as ema_lag from e
+"""

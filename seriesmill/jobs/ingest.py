@@ -71,3 +71,10 @@ def dedupe_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["decode_daily_bars", "decode_observations", "decode_indicator", "numeric_coerce",
            "numeric_strict", "parse_format_date", "dedup_keep_last", "high_low_spread",
            "quarantine_bad_payloads", "dedupe_landed_payloads", "format_iso_date"]
+
+
+# Reference SQL (DuckDB): one copy of each landed fetch.
+DEDUPE_LANDED_PAYLOADS_SQL = """
+select distinct fetch_id, series_id, feed, mode, window_start, window_end, fetched_at, landed_at, payload
+from feed_payloads
+"""

@@ -72,3 +72,28 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(spark, data_dir)
     rows = refreshed_members(spark, data_dir)
     return PN.panel_coverage(members, rows, PN.model_dataset(members, rows))
+
+
+# Reference SQL (DuckDB) for the column-order and column-pattern jobs.
+FEATURES_AND_TARGET_SQL = """
+with m as (select distinct panel_id, series_id, role from panel_members),
+t as (select panel_id, min(series_id) as target_id from m where role = 'target' group by panel_id),
+f as (select distinct m.panel_id, m.series_id as name from m join t using (panel_id) where m.role = 'feature'),
+nf as (select t.panel_id, count(f.name) as n from t left join f using (panel_id) group by t.panel_id)
+select panel_id, row_number() over (partition by panel_id order by name)::int as position, name,
+       'feature' as role from f
+union all select panel_id, (n + 1)::int, 'target_ema', 'feature' from nf
+union all select t.panel_id, (nf.n + 2)::int, t.target_id, 'target' from t join nf using (panel_id)
+"""
+
+DROP_BY_PATTERN_SQL = """
+with m as (select distinct s.series_id, s.feed, s.prefix from panel_members p
+           join series_spec s using (series_id) where p.panel_id = 'pnl-core'),
+c as (select distinct prefix || ' ' || suffix as column_name from m,
+        (values ('open'), ('high'), ('low'), ('close'), ('volume'), ('high-low')) v(suffix)
+      where feed = 'bars'
+      union select distinct prefix from m where feed <> 'bars')
+select column_name, not (column_name like '%high%' or column_name like '%low%'
+                         or column_name like '%close%' or column_name like '%volume%') as kept
+from c
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,15 @@ def _landed(t: Tables) -> DataFrame:
     Every recipe, the status table and the quarantine read this one table, so
     each response body is parsed once; the checkpoint in the shared folder
     also cuts the lineage back to the JSON, so a lost executor recomputes from
-    the compact rows rather than from the bodies.
+    the compact rows rather than from the bodies. The decoded rows are cached
+    only while the three reductions (per fetch, per day, per series) read them.
     """
     checkpoint_root(t.spark)
-    return R.reduce_landed(decode_landing(t.feed_payloads, t.series_spec)).checkpoint(eager=True)
+    decoded = decode_landing(t.feed_payloads, t.series_spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return R.reduce_landed(decoded).checkpoint(eager=True)
+    finally:
+        decoded.unpersist()
 
 
 def stage_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
