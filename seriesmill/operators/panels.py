@@ -49,8 +49,9 @@ def common_start(members: DataFrame, rows: DataFrame) -> DataFrame:
         F.countDistinct("series_id").alias("members"),
         F.count("first_date").alias("members_with_rows"),
         F.max("first_date").alias("common_start"),
-        F.min_by("series_id", F.struct(F.col("first_date").desc_nulls_last(), F.col("series_id"))
-                 ).alias("_lim"))
+        # Latest first date wins, then the least series_id; members without rows come last.
+        F.min_by("series_id", F.struct(F.col("first_date").isNull(), -F.unix_date(F.col("first_date")),
+                                       F.col("series_id"))).alias("_lim"))
         .select("panel_id", F.col("members").cast("bigint"), F.col("members_with_rows").cast("bigint"),
                 "common_start",
                 F.when(F.col("common_start").isNotNull(), F.col("_lim")).alias("limiting_series")))
@@ -140,7 +141,7 @@ def panel_coverage(members: DataFrame, rows: DataFrame, dataset: DataFrame) -> D
         F.countDistinct("series_id").alias("members"),
         F.count(F.when(F.col("first_date").isNull(), 1)).alias("missing"),
         F.min_by(F.struct("series_id", "last_date"),
-                 F.struct(F.col("last_date").asc_nulls_last(), F.col("series_id"))).alias("_end"))
+                 F.struct(F.col("last_date").isNull(), F.col("last_date"), F.col("series_id"))).alias("_end"))
     sizes = dataset.groupBy("panel_id").agg(F.count("*").alias("rows"), F.min("date").alias("first_date"),
                                             F.max("date").alias("last_date"))
     return (per_panel.join(sizes, "panel_id", "left")
