@@ -15,16 +15,25 @@ feature importance.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import asdict, fields
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.functions import trees
 from seriesmill.functions.trees import DEPLOYED, BoostParams, fit, predict
 from seriesmill.operators import evaluation as E
 
+# The grouped tasks run this module's functions and the learner on the
+# executors; shipping them by value means executors need only numpy and pandas,
+# not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(trees)
+
 PARAM_COLUMNS = [f.name for f in fields(BoostParams) if f.name != "seed"]
 
 MODEL_SCHEMA = ("panel_id string, tree int, node int, feature_index int, feature string, threshold double, "
@@ -204,7 +213,6 @@ def feature_importance(models: DataFrame, design: DataFrame) -> DataFrame:
               .select("panel_id", "feature", F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"),
                       F.when(F.col("_total") > 0, F.coalesce("_gain", F.lit(0.0)) / F.col("_total"))
                       .otherwise(F.lit(0.0)).alias("gain")))
-    from pyspark.sql import Window
     w = Window.partitionBy("panel_id").orderBy(F.col("splits").desc(), F.col("feature"))
     return joined.withColumn("rank", F.row_number().over(w).cast("int"))
 
