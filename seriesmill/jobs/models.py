@@ -50,10 +50,15 @@ def long_panels(panel: DataFrame, n: int = HOLDOUT, on_short: str = "raise") ->
     return panel.join(sizes.where(F.col("rows") > n).select("panel_id"), "panel_id", "left_semi")
 
 
-def prepared_design(spark: SparkSession, data_dir: str, n: int = HOLDOUT, on_short: str = "skip") -> DataFrame:
-    """The scaled design rows of every long-enough panel, checkpointed for the fits."""
+def prepared_design(spark: SparkSession, data_dir: str, n: int = HOLDOUT, on_short: str = "skip",
+                    panel: DataFrame | None = None) -> DataFrame:
+    """The scaled design rows of every long-enough panel, checkpointed for the fits.
+
+    ``panel`` is the stored panel table; by default it is built from the tables.
+    """
     checkpoint_root(spark)
-    panel = long_panels(model_dataset(spark, data_dir), n, on_short)
+    panel = model_dataset(spark, data_dir) if panel is None else panel
+    panel = long_panels(panel, n, on_short)
     return B.design_matrix(split_panel(panel, n)).checkpoint(eager=True)
 
 
@@ -110,7 +115,8 @@ def score_and_correct(design: DataFrame, models: DataFrame) -> DataFrame:
     return corrected_test_rows(rows, raw="raw_prediction")
 
 
-def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip") -> DataFrame:
+def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
+                  panel: DataFrame | None = None) -> DataFrame:
     """Train, score, fall back outside the training range, and publish results and test errors.
 
     Writes the results table (``date`` first, one folder per panel) and a
@@ -118,7 +124,7 @@ def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip") ->
     results read back. Panels with no more than the test rows are refused
     with a clear error, or skipped and logged with ``on_short="skip"``.
     """
-    design = prepared_design(spark, data_dir, on_short=on_short)
+    design = prepared_design(spark, data_dir, on_short=on_short, panel=panel)
     run_id = new_run_id()
     models = save_models(spark, B.fit_final(design), run_id=run_id)
     corrected = score_and_correct(design, models)

@@ -15,9 +15,15 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return PN.distinct_members(Tables(spark, data_dir).panel_members)
 
 
-def build_model_dataset(spark: SparkSession, data_dir: str, span: float = 30) -> DataFrame:
-    """The panel rows computed lazily from the tables (nothing written)."""
-    return PN.model_dataset(_members(spark, data_dir), refreshed_members(spark, data_dir), span)
+def build_model_dataset(spark: SparkSession, data_dir: str, span: float = 30,
+                        rows: DataFrame | None = None) -> DataFrame:
+    """The panel rows computed lazily (nothing written).
+
+    ``rows`` are the refreshed member rows ``series_id, date, value``; by
+    default the refresh is computed from the tables.
+    """
+    rows = refreshed_members(spark, data_dir) if rows is None else rows
+    return PN.model_dataset(_members(spark, data_dir), rows, span)
 
 
 def write_model_dataset(spark: SparkSession, panel: DataFrame, root: str | None = None,
@@ -29,13 +35,14 @@ def write_model_dataset(spark: SparkSession, panel: DataFrame, root: str | None
                        sort_within=["panel_id", "date"])
 
 
-def model_dataset(spark: SparkSession, data_dir: str, span: float = 30) -> DataFrame:
+def model_dataset(spark: SparkSession, data_dir: str, span: float = 30,
+                  rows: DataFrame | None = None) -> DataFrame:
     """Each panel's weekday modelling table, written with ``date`` first and read back.
 
     Reading the written table back cuts the lineage of the refresh, so every
     consumer starts from the stored panel.
     """
-    path = write_model_dataset(spark, build_model_dataset(spark, data_dir, span))
+    path = write_model_dataset(spark, build_model_dataset(spark, data_dir, span, rows))
     return spark.read.parquet(path).select("panel_id", "date", "features", "target", "target_ema")
 
 
