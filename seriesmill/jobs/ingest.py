@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.dates import format_iso_date
 from seriesmill.operators.merge import keep_latest_fetch
-from seriesmill.schemas import BAR_VALUE_COLUMNS
+from seriesmill.schemas import BAR_VALUE_COLUMNS, QUARANTINE
+from seriesmill.session import checkpoint_root, new_run_id
+from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources import payloads as P
 from seriesmill.sources.tables import Tables
 
@@ -58,9 +60,14 @@ def high_low_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed response that cannot be used, with the first reason that applies."""
+    """Every landed response that cannot be used, with the first reason that applies.
+
+    The list is written as its own table, apart from any decoded data, and read back.
+    """
     t = Tables(spark, data_dir)
-    return P.quarantine(t.feed_payloads, t.series_spec)
+    store = SnapshotStore(spark, f"{checkpoint_root(spark)}/quarantine")
+    path = store.write("quarantine", P.quarantine(t.feed_payloads, t.series_spec), new_run_id())
+    return spark.read.schema(QUARANTINE).parquet(path)
 
 
 def dedupe_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +85,74 @@ DEDUPE_LANDED_PAYLOADS_SQL = """
 select distinct fetch_id, series_id, feed, mode, window_start, window_end, fetched_at, landed_at, payload
 from feed_payloads
 """
+
+
+# Reference SQL (DuckDB) for the decoders: each body parsed with DuckDB's own JSON functions.
+# A usable body is a JSON object without a vendor note or error message that holds its feed's section.
+_BODIES_SQL = r"""
+with landed as (select distinct fetch_id, series_id, feed, window_start, window_end, fetched_at, payload
+                from feed_payloads),
+parsed as (select *, case when json_valid(payload) then payload::json end as js from landed),
+objects as (select * from parsed where js is not null and json_type(js) = 'OBJECT'
+            and json_extract(js, '$."Information"') is null and json_extract(js, '$."Error Message"') is null)
+"""
+
+_ISO_DATE_SQL = r"case when regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}') then try_strptime({x}, '%Y-%m-%d')::date end"
+_NUMBER_SQL = (r"case when regexp_full_match({x}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') "
+               r"and isfinite(try_cast(trim({x}) as double)) then try_cast(trim({x}) as double) end")
+
+DECODE_INDICATOR_SQL = _BODIES_SQL + rf"""
+, entries as (select fetch_id, series_id, fetched_at,
+                     unnest(from_json(js->'data', '[{{"date":"VARCHAR","value":"VARCHAR"}}]')) as e
+              from objects where feed = 'indicator' and json_type(js->'data') = 'ARRAY'),
+typed as (select fetch_id, series_id, fetched_at, {_ISO_DATE_SQL.format(x="e.date")} as date,
+                 {_NUMBER_SQL.format(x="e.value")} as value from entries),
+good as (select fetch_id from typed group by fetch_id having bool_and(date is not null and value is not null))
+select fetch_id, series_id, fetched_at, date, value from typed where fetch_id in (select fetch_id from good)
+"""
+
+DECODE_OBSERVATIONS_SQL = _BODIES_SQL + rf"""
+, entries as (select fetch_id, series_id, fetched_at, window_start, window_end,
+                     unnest(from_json(js->'observations', '[{{"date":"VARCHAR","value":"VARCHAR"}}]')) as e
+              from objects where feed = 'observations' and json_type(js->'observations') = 'ARRAY'),
+typed as (select fetch_id, series_id, fetched_at, window_start, window_end,
+                 {_ISO_DATE_SQL.format(x="e.date")} as date, {_NUMBER_SQL.format(x="e.value")} as value
+          from entries),
+good as (select fetch_id from typed group by fetch_id having bool_and(date is not null))
+select fetch_id, series_id, fetched_at, date, value from typed
+where fetch_id in (select fetch_id from good)
+  and (window_start is null or date >= window_start) and (window_end is null or date <= window_end)
+"""
+
+NUMERIC_STRICT_SQL = r"""
+with landed as (select distinct fetch_id, series_id, payload from feed_payloads where feed = 'indicator'),
+parsed as (select *, case when json_valid(payload) then payload::json end as js from landed),
+arrays as (select * from parsed where js is not null and json_type(js) = 'OBJECT'
+           and json_type(js->'data') = 'ARRAY'),
+entries as (select fetch_id, unnest(from_json(js->'data', '[{"date":"VARCHAR","value":"VARCHAR"}]')) as e
+            from arrays),
+bad as (select fetch_id, count(*) filter (where not coalesce(
+          regexp_full_match(e.value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+          and isfinite(try_cast(trim(e.value) as double)), false)) as n_bad
+        from entries group by fetch_id)
+select a.fetch_id, a.series_id, json_array_length(a.js->'data')::bigint as n_values,
+       coalesce(b.n_bad, 0)::bigint as n_bad, coalesce(b.n_bad, 0) = 0 as ok
+from arrays a left join bad b using (fetch_id)
+"""
+
+DECODE_DAILY_BARS_SQL = _BODIES_SQL + rf"""
+, sections as (select fetch_id, series_id, fetched_at,
+                      (js->'Time Series (Daily)')::MAP(VARCHAR, JSON) as ts
+               from objects where feed = 'bars' and json_type(js->'Time Series (Daily)') = 'OBJECT'),
+days as (select fetch_id, series_id, fetched_at, unnest(map_entries(ts)) as kv from sections),
+typed as (select fetch_id, series_id, fetched_at, {_ISO_DATE_SQL.format(x="kv.key")} as date,
+  {_NUMBER_SQL.format(x="(kv.value ->> '1. open')")} as open,
+  {_NUMBER_SQL.format(x="(kv.value ->> '2. high')")} as high,
+  {_NUMBER_SQL.format(x="(kv.value ->> '3. low')")} as low,
+  {_NUMBER_SQL.format(x="(kv.value ->> '4. close')")} as close,
+  {_NUMBER_SQL.format(x="(kv.value ->> '5. volume')")} as volume
+  from days),
+good as (select fetch_id from typed group by fetch_id having bool_and(date is not null))
+select fetch_id, series_id, fetched_at, date, open, high, low, close, volume, high - low as high_low
+from typed where fetch_id in (select fetch_id from good)
+"""

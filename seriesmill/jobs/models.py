@@ -18,7 +18,7 @@ from seriesmill.jobs.panels import model_dataset
 from seriesmill.operators import boosting as B
 from seriesmill.operators import evaluation as E
 from seriesmill.schemas import PARAM_GRID
-from seriesmill.session import checkpoint_root, new_run_id
+from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.tables import Tables
 
@@ -52,14 +52,14 @@ def long_panels(panel: DataFrame, n: int = HOLDOUT, on_short: str = "raise") ->
 
 def prepared_design(spark: SparkSession, data_dir: str, n: int = HOLDOUT, on_short: str = "skip",
                     panel: DataFrame | None = None) -> DataFrame:
-    """The scaled design rows of every long-enough panel, checkpointed for the fits.
+    """The scaled design rows of every long-enough panel, written once for the fits.
 
     ``panel`` is the stored panel table; by default it is built from the tables.
     """
     checkpoint_root(spark)
     panel = model_dataset(spark, data_dir) if panel is None else panel
     panel = long_panels(panel, n, on_short)
-    return B.design_matrix(split_panel(panel, n)).checkpoint(eager=True)
+    return materialize(B.design_matrix(split_panel(panel, n)), "design")
 
 
 def _store(spark: SparkSession) -> SnapshotStore:
@@ -157,7 +157,7 @@ def _winner_settings(ranked: DataFrame, grid: DataFrame) -> DataFrame:
 def grid_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
     """First-stage candidates scored on walk-forward folds per panel; the winner is refitted and saved."""
     design = prepared_design(spark, data_dir)
-    ranked = search_stage(design, _candidates(spark, data_dir, 1), k).checkpoint(eager=True)
+    ranked = materialize(search_stage(design, _candidates(spark, data_dir, 1), k), "ranked")
     grid = Tables(spark, data_dir).param_grid
     save_models(spark, B.fit_final(design, _winner_settings(ranked, grid)), name="grid_search_models")
     return ranked.select("panel_id", F.col("candidate_id").cast("bigint"), "folds", "mean_rmse", "is_best")
@@ -179,9 +179,9 @@ def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> Data
     """
     design = prepared_design(spark, data_dir)
     grid = Tables(spark, data_dir).param_grid
-    first = search_stage(design, _candidates(spark, data_dir, 1), k).checkpoint(eager=True)
+    first = materialize(search_stage(design, _candidates(spark, data_dir, 1), k), "stage1")
     base = _winner_settings(first, grid).select("panel_id", "max_depth", "learning_rate", "n_estimators")
-    second = search_stage(design, _candidates(spark, data_dir, 2), k, base=base).checkpoint(eager=True)
+    second = materialize(search_stage(design, _candidates(spark, data_dir, 2), k, base=base), "stage2")
     stage2 = (_winner_settings(second, grid).drop("max_depth", "learning_rate", "n_estimators")
               .join(base, "panel_id"))
     save_models(spark, B.fit_final(design, stage2), name="two_stage_models")

@@ -16,7 +16,7 @@ from seriesmill.operators.timegrid import daily_calendar as _calendar
 from seriesmill.operators.timegrid import forward_fill as _ffill
 from seriesmill.plans import refresh as R
 from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRESH_STATUS, SCALAR_HISTORY
-from seriesmill.session import checkpoint_root, new_run_id
+from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.tables import Tables
@@ -28,15 +28,14 @@ def _landed(t: Tables) -> DataFrame:
     """The decoded landing table in its compact form, checkpointed once per run.
 
     Every recipe, the status table and the quarantine read this one table, so
-    each response body is parsed once; the checkpoint in the shared folder
-    also cuts the lineage back to the JSON, so a lost executor recomputes from
-    the compact rows rather than from the bodies. The decoded rows are cached
+    each response body is parsed once; writing it to the shared folder also
+    cuts the lineage back to the JSON, so a lost executor recomputes from the
+    compact rows rather than from the bodies. The decoded rows are cached
     only while the three reductions (per fetch, per day, per series) read them.
     """
-    checkpoint_root(t.spark)
     decoded = decode_landing(t.feed_payloads, t.series_spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return R.reduce_landed(decoded).checkpoint(eager=True)
+        return materialize(R.reduce_landed(decoded), "landed")
     finally:
         decoded.unpersist()
 
@@ -79,13 +78,13 @@ def refreshed_tables(spark: SparkSession, data_dir: str) -> RefreshedTables:
 def refreshed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshed rows of every series as ``series_id, date, value``: bar opens and scalar values.
 
-    Checkpointed, since every panel operator reads these rows several times
+    Written once to the shared folder, since every panel operator reads these rows several times
     (spans, alignment, the target's moving average).
     """
     r = refreshed_tables(spark, data_dir)
     rows = (r.bars.select("series_id", "date", F.col("open").alias("value"))
             .unionByName(r.scalars.select("series_id", "date", "value")))
-    return rows.checkpoint(eager=True)
+    return materialize(rows, "refreshed_members")
 
 
 def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,3 +81,17 @@ def new_run_id() -> str:
 def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}/{run_id or new_run_id()}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return the table read back.
+
+    This cuts the lineage like a checkpoint, computes the plan once (a
+    checkpoint of an uncached plan computes it twice), and later scans read
+    columnar files with column pruning and filter pushdown. Every call gets a
+    new folder, so a rerun never overwrites what another plan is reading.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'materialized')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
