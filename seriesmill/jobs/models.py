@@ -172,25 +172,40 @@ def best_candidate(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFr
                     "learning_rate", F.col("n_estimators").cast("int")))
 
 
-def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
-    """Depth, rate and tree count first; then sampling and regularisation on top of the first winner.
+def two_stage(design: DataFrame, grid: DataFrame, k: int = FOLDS) -> tuple[DataFrame, DataFrame]:
+    """Two search rounds per panel over ``grid`` (a table shaped like ``param_grid``).
 
-    The final model per panel is refitted with both winners' settings and saved.
+    Round one scores the stage-1 candidates; round two scores the stage-2
+    candidates with depth, rate and tree count taken from each panel's
+    round-one winner. Returns the winners table and the final models, refitted
+    with both winners' settings.
     """
-    design = prepared_design(spark, data_dir)
-    grid = Tables(spark, data_dir).param_grid
-    first = materialize(search_stage(design, _candidates(spark, data_dir, 1), k), "stage1")
+    spark = design.sparkSession
+    cands = {stage: [r.asDict() for r in grid.where(F.col("stage") == stage).orderBy("candidate_id").collect()]
+             for stage in (1, 2)}
+    first = materialize(search_stage(design, cands[1], k), "stage1")
     base = _winner_settings(first, grid).select("panel_id", "max_depth", "learning_rate", "n_estimators")
-    second = materialize(search_stage(design, _candidates(spark, data_dir, 2), k, base=base), "stage2")
+    second = materialize(search_stage(design, cands[2], k, base=base), "stage2")
     stage2 = (_winner_settings(second, grid).drop("max_depth", "learning_rate", "n_estimators")
               .join(base, "panel_id"))
-    save_models(spark, B.fit_final(design, stage2), name="two_stage_models")
+    final = save_models(spark, B.fit_final(design, stage2), name="two_stage_models")
     w1 = first.where("is_best").select("panel_id", F.col("candidate_id").alias("stage1_candidate_id"),
                                         F.col("mean_rmse").alias("stage1_rmse"))
     w2 = second.where("is_best").select("panel_id", F.col("candidate_id").alias("stage2_candidate_id"),
                                          F.col("mean_rmse").alias("stage2_rmse"))
-    return w1.join(w2, "panel_id").select("panel_id", F.col("stage1_candidate_id").cast("bigint"), "stage1_rmse",
-                                          F.col("stage2_candidate_id").cast("bigint"), "stage2_rmse")
+    winners = w1.join(w2, "panel_id").select("panel_id", F.col("stage1_candidate_id").cast("bigint"), "stage1_rmse",
+                                             F.col("stage2_candidate_id").cast("bigint"), "stage2_rmse")
+    return winners, final
+
+
+def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
+    """Depth, rate and tree count first; then sampling and regularisation on top of the first winner.
+
+    The final model per panel is refitted with both winners' settings and saved.
+    """
+    design = prepared_design(spark, data_dir)
+    winners, _ = two_stage(design, Tables(spark, data_dir).param_grid, k)
+    return winners
 
 
 def _deployed_fold_scores(design: DataFrame, k: int, emit_rows: bool) -> DataFrame:

@@ -81,3 +81,23 @@ def test_short_panels_raise_a_clear_error(spark):
     with pytest.raises(ShortPanelError, match="p \\(20 rows\\)"):
         long_panels(panel, 300, on_short="raise")
     assert long_panels(panel, 300, on_short="skip").count() == 0
+
+
+def test_two_stage_search_takes_first_round_settings(spark):
+    from seriesmill.jobs.models import two_stage
+    from seriesmill.schemas import PARAM_GRID
+    design = B.design_matrix(E.holdout_split(_panel(spark, 120), 20))
+    grid_rows = [
+        (1, 1, 1, 0.1, 5, 1.0, 1.0, 1.0, 1, 0.0, 1.0, None),
+        (2, 1, 2, 0.3, 30, 1.0, 1.0, 1.0, 1, 0.0, 1.0, None),
+        (3, 2, None, None, None, 0.8, 1.0, 1.0, 1, 0.0, 1.0, 0.0),
+        (4, 2, None, None, None, 1.0, 1.0, 1.0, 3, 0.1, 0.5, 0.1),
+    ]
+    grid = spark.createDataFrame(grid_rows, PARAM_GRID)
+    winners, final = two_stage(design, grid, k=3)
+    row = winners.collect()
+    assert len(row) == 1 and row[0]["stage1_candidate_id"] == 2
+    assert row[0]["stage2_candidate_id"] in (3, 4)
+    # the final model uses the first round's depth and tree count
+    assert final.agg(F.countDistinct("tree")).first()[0] == 30
+    assert final.agg(F.max("max_depth")).first()[0] == 2
