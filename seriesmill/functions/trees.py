@@ -56,21 +56,30 @@ def _score(g, h, p: BoostParams):
 
 
 def _best_split(x: np.ndarray, g: np.ndarray, p: BoostParams):
-    """Best threshold on one feature: ``(gain, threshold)`` or ``(-inf, nan)``."""
-    order = np.argsort(x, kind="stable")
-    xs, gs = x[order], g[order]
-    n = len(xs)
-    gl = np.cumsum(gs)[:-1]
-    hl = np.arange(1, n, dtype=float)
-    gt, ht = gs.sum(), float(n)
+    """Best split of one node over all columns of ``x``: ``(gain, threshold, column)``.
+
+    All candidate columns are sorted at once; cumulative gradient sums give
+    every split position's gain in one array, so a node costs a handful of
+    numpy calls however many columns it considers. Ties go to the first
+    column and the lowest threshold.
+    """
+    n, c = x.shape
+    if n < 2:
+        return -np.inf, np.nan, -1
+    order = np.argsort(x, axis=0, kind="stable")
+    xs = np.take_along_axis(x, order, axis=0)
+    gl = np.cumsum(g[order], axis=0)[:-1]
+    hl = np.arange(1, n, dtype=float)[:, None]
+    gt, ht = g.sum(), float(n)
     gr, hr = gt - gl, ht - hl
     ok = (xs[1:] > xs[:-1]) & (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
     if not ok.any():
-        return -np.inf, np.nan
+        return -np.inf, np.nan, -1
     gain = 0.5 * (_score(gl, hl, p) + _score(gr, hr, p) - _score(gt, ht, p)) - p.gamma
     gain = np.where(ok, gain, -np.inf)
-    k = int(np.argmax(gain))
-    return float(gain[k]), float((xs[k] + xs[k + 1]) / 2.0)
+    flat = int(np.argmax(gain.T))
+    col, k = divmod(flat, n - 1)
+    return float(gain[k, col]), float((xs[k, col] + xs[k + 1, col]) / 2.0), col
 
 
 def _n_cols(rate: float, n: int) -> int:
@@ -103,13 +112,10 @@ def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> dict:
                 value[t, node] = leaf
                 if depth == p.max_depth or len(idx) < 2:
                     continue
-                best = (-np.inf, np.nan, -1)
-                for c in level_cols:
-                    gn, thr = _best_split(x[idx, c], g, p)
-                    if gn > best[0]:
-                        best = (gn, thr, int(c))
-                if best[2] < 0 or not best[0] > 0.0:
+                gn, thr, pos = _best_split(x[np.ix_(idx, level_cols)], g, p)
+                if pos < 0 or not gn > 0.0:
                     continue
+                best = (gn, thr, int(level_cols[pos]))
                 feature[t, node], threshold[t, node], gain[t, node] = best[2], best[1], best[0]
                 left = x[idx, best[2]] < best[1]
                 nxt[2 * node + 1] = idx[left]
