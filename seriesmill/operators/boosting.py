@@ -76,6 +76,17 @@ def design_matrix(split_rows: DataFrame) -> DataFrame:
             .drop("_entries", "_stats"))
 
 
+def spread_fits(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash the rows of the fit groups over every task slot of the cluster.
+
+    Fit groups are small in bytes but heavy in compute, so adaptive execution
+    would merge their shuffle into a few tasks; an explicit partition count is
+    kept as given, and the grouped task that follows reuses this partitioning.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(2 * slots, 1), *keys)
+
+
 def _matrix(pdf: pd.DataFrame) -> np.ndarray:
     if len(pdf) == 0:
         return np.zeros((0, 0))
@@ -146,7 +157,8 @@ def fold_search(design: DataFrame, folds: DataFrame, candidates: list[dict], bas
         out = _fold_fits(pdf, by_chunk[int(pdf["chunk"].iloc[0])], emit_rows)
         return out if len(out) else pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
 
-    return rows.groupBy("panel_id", "fold", "chunk").applyInPandas(run, schema)
+    return spread_fits(rows, "panel_id", "fold", "chunk").groupBy("panel_id", "fold", "chunk").applyInPandas(
+        run, schema)
 
 
 def fit_final(design: DataFrame, settings: DataFrame | None = None) -> DataFrame:
@@ -173,7 +185,7 @@ def fit_final(design: DataFrame, settings: DataFrame | None = None) -> DataFrame
             "threshold": m["threshold"][t, node], "value": m["value"][t, node], "gain": m["gain"][t, node],
             "base": m["base"], "max_depth": int(m["max_depth"]), "n_train": len(pdf)})
 
-    return train.groupBy("panel_id").applyInPandas(run, MODEL_SCHEMA)
+    return spread_fits(train, "panel_id").groupBy("panel_id").applyInPandas(run, MODEL_SCHEMA)
 
 
 def score(design: DataFrame, models: DataFrame) -> DataFrame:
