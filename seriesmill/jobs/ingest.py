@@ -89,7 +89,7 @@ from feed_payloads
 
 # Reference SQL (DuckDB) for the decoders: each body parsed with DuckDB's own JSON functions.
 # A usable body is a JSON object without a vendor note or error message that holds its feed's section.
-_BODIES_SQL = r"""
+USABLE_BODIES_SQL = r"""
 with landed as (select distinct fetch_id, series_id, feed, window_start, window_end, fetched_at, payload
                 from feed_payloads),
 parsed as (select *, case when json_valid(payload) then payload::json end as js from landed),
@@ -101,7 +101,7 @@ _ISO_DATE_SQL = r"case when regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}') th
 _NUMBER_SQL = (r"case when regexp_full_match({x}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') "
                r"and isfinite(try_cast(trim({x}) as double)) then try_cast(trim({x}) as double) end")
 
-DECODE_INDICATOR_SQL = _BODIES_SQL + rf"""
+DECODE_INDICATOR_SQL = USABLE_BODIES_SQL + rf"""
 , entries as (select fetch_id, series_id, fetched_at,
                      unnest(from_json(js->'data', '[{{"date":"VARCHAR","value":"VARCHAR"}}]')) as e
               from objects where feed = 'indicator' and json_type(js->'data') = 'ARRAY'),
@@ -111,7 +111,7 @@ good as (select fetch_id from typed group by fetch_id having bool_and(date is no
 select fetch_id, series_id, fetched_at, date, value from typed where fetch_id in (select fetch_id from good)
 """
 
-DECODE_OBSERVATIONS_SQL = _BODIES_SQL + rf"""
+DECODE_OBSERVATIONS_SQL = USABLE_BODIES_SQL + rf"""
 , entries as (select fetch_id, series_id, fetched_at, window_start, window_end,
                      unnest(from_json(js->'observations', '[{{"date":"VARCHAR","value":"VARCHAR"}}]')) as e
               from objects where feed = 'observations' and json_type(js->'observations') = 'ARRAY'),
@@ -140,7 +140,7 @@ select a.fetch_id, a.series_id, json_array_length(a.js->'data')::bigint as n_val
 from arrays a left join bad b using (fetch_id)
 """
 
-DECODE_DAILY_BARS_SQL = _BODIES_SQL + rf"""
+DECODE_DAILY_BARS_SQL = USABLE_BODIES_SQL + rf"""
 , sections as (select fetch_id, series_id, fetched_at,
                       (js->'Time Series (Daily)')::MAP(VARCHAR, JSON) as ts
                from objects where feed = 'bars' and json_type(js->'Time Series (Daily)') = 'OBJECT'),

@@ -19,6 +19,7 @@ from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRE
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
+from seriesmill.jobs.ingest import USABLE_BODIES_SQL
 from seriesmill.sources.tables import Tables
 
 BAR = list(BAR_VALUE_COLUMNS)
@@ -215,3 +216,50 @@ __all__ = ["stage_bar_series", "stage_macro_observations", "stage_rate_full_relo
            "upsert_new_wins", "union_tagged", "daily_calendar", "calendar_outer_join",
            "forward_fill", "run_refresh", "refreshed_tables", "refreshed_members",
            "QUARANTINE"]
+
+
+# Reference SQL (DuckDB): the observation recipe by its rules. Newest fetch per day wins (floored),
+# merged over staged history, filled daily from the history start to the later of the last
+# valid fetch day and the last merged day; series without new observations keep their history.
+STAGE_MACRO_OBSERVATIONS_SQL = USABLE_BODIES_SQL + r"""
+, spec as (select series_id, floor_date from series_spec where recipe = 'observations'),
+obs_bodies as (select fetch_id, series_id, fetched_at, window_start, window_end, js from objects
+               where feed = 'observations' and json_type(js->'observations') = 'ARRAY'),
+entries as (select fetch_id, series_id, fetched_at, window_start, window_end,
+                   unnest(from_json(js->'observations', '[{"date":"VARCHAR","value":"VARCHAR"}]')) as e
+            from obs_bodies),
+typed as (select fetch_id, series_id, fetched_at, window_start, window_end,
+                 case when regexp_full_match(e.date, '\d{4}-\d{2}-\d{2}') then try_strptime(e.date, '%Y-%m-%d')::date end as date,
+                 case when regexp_full_match(e.value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                      and isfinite(try_cast(trim(e.value) as double)) then try_cast(trim(e.value) as double) end as value
+          from entries),
+bad as (select distinct fetch_id from typed where date is null),
+valid_fetch as (select b.fetch_id, b.series_id, b.fetched_at from obs_bodies b where b.fetch_id not in (select fetch_id from bad)),
+rows_in as (select t.* from typed t where t.fetch_id not in (select fetch_id from bad)
+            and (window_start is null or date >= window_start) and (window_end is null or date <= window_end)),
+o as (select r.series_id, r.date, arg_max(r.value, (r.fetched_at, r.fetch_id)) as value,
+             max((r.fetched_at, r.fetch_id)) as k
+      from rows_in r join spec s using (series_id)
+      where s.floor_date is null or r.date >= s.floor_date group by r.series_id, r.date),
+o2 as (select o.series_id, o.date, r.value from o join rows_in r on r.series_id = o.series_id and r.date = o.date
+       and (r.fetched_at, r.fetch_id) = o.k),
+h as (select distinct h.series_id, h.date, h.value from scalar_history h join spec using (series_id)),
+has_o as (select distinct series_id from o2),
+m as (select series_id, date, value from h where series_id in (select series_id from has_o)
+        and (series_id, date) not in (select series_id, date from o2)
+      union all select series_id, date, value from o2),
+e as (select series_id, max(fetched_at)::date as e from valid_fetch group by series_id),
+bounds as (select s.series_id,
+             coalesce((select min(date) from h where h.series_id = s.series_id), s.floor_date,
+                      (select min(date) from o2 where o2.series_id = s.series_id)) as start_day,
+             greatest(e.e, (select max(date) from m where m.series_id = s.series_id)) as end_day
+           from spec s join has_o using (series_id) left join e using (series_id)),
+days as (select series_id, unnest(generate_series(start_day, end_day, interval 1 day))::date as date from bounds),
+filled as (select d.series_id, d.date,
+             (select m.value from m where m.series_id = d.series_id and m.date <= d.date and m.value is not null
+              order by m.date desc limit 1) as value
+           from days d)
+select series_id, date, value from filled
+union all
+select series_id, date, value from h where series_id not in (select series_id from has_o)
+"""
