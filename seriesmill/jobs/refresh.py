@@ -19,7 +19,7 @@ from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRE
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
-from seriesmill.jobs.ingest import USABLE_BODIES_SQL
+from seriesmill.jobs.ingest import DECODE_INDICATOR_SQL, USABLE_BODIES_SQL
 from seriesmill.sources.tables import Tables
 
 BAR = list(BAR_VALUE_COLUMNS)
@@ -263,3 +263,27 @@ select series_id, date, value from filled
 union all
 select series_id, date, value from h where series_id not in (select series_id from has_o)
 """
+
+# Reference SQL (DuckDB): the full-reload recipe by its rules. Only the latest fully valid indicator
+# response counts; it is floored and filled daily up to its fetch day; without one, history stays.
+STAGE_RATE_FULL_RELOAD_SQL = "with ind as (" + DECODE_INDICATOR_SQL + r"""),),
+spec as (select series_id, floor_date from series_spec where recipe = 'full_reload'),
+p as (select i.series_id, max((i.fetched_at, i.fetch_id)) as k from ind i join spec using (series_id)
+      group by i.series_id),
+e as (select i.series_id, i.date, i.value from ind i join p on p.series_id = i.series_id
+        and (i.fetched_at, i.fetch_id) = p.k join spec s on s.series_id = i.series_id
+      where s.floor_date is null or i.date >= s.floor_date),
+bounds as (select p.series_id, coalesce(s.floor_date, (select min(date) from e where e.series_id = p.series_id))
+                  as start_day, (p.k[1])::date as end_day
+           from p join spec s using (series_id)),
+days as (select series_id, unnest(generate_series(start_day, end_day, interval 1 day))::date as date
+         from bounds where start_day <= end_day),
+filled as (select d.series_id, d.date,
+             (select e.value from e where e.series_id = d.series_id and e.date <= d.date
+              order by e.date desc limit 1) as value
+           from days d)
+select series_id, date, value from filled
+union all
+select distinct h.series_id, h.date, h.value from scalar_history h join spec using (series_id)
+where h.series_id not in (select series_id from p)
+"""
