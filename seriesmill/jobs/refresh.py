@@ -266,7 +266,7 @@ select series_id, date, value from h where series_id not in (select series_id fr
 
 # Reference SQL (DuckDB): the full-reload recipe by its rules. Only the latest fully valid indicator
 # response counts; it is floored and filled daily up to its fetch day; without one, history stays.
-STAGE_RATE_FULL_RELOAD_SQL = "with ind as (" + DECODE_INDICATOR_SQL + r"""),),
+STAGE_RATE_FULL_RELOAD_SQL = "with ind as (" + DECODE_INDICATOR_SQL + r"""),
 spec as (select series_id, floor_date from series_spec where recipe = 'full_reload'),
 p as (select i.series_id, max((i.fetched_at, i.fetch_id)) as k from ind i join spec using (series_id)
       group by i.series_id),
