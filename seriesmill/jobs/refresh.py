@@ -19,7 +19,7 @@ from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRE
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
-from seriesmill.jobs.ingest import DECODE_INDICATOR_SQL, USABLE_BODIES_SQL
+from seriesmill.jobs.ingest import DECODE_DAILY_BARS_SQL, DECODE_INDICATOR_SQL, USABLE_BODIES_SQL
 from seriesmill.sources.tables import Tables
 
 BAR = list(BAR_VALUE_COLUMNS)
@@ -287,3 +287,47 @@ union all
 select distinct h.series_id, h.date, h.value from scalar_history h join spec using (series_id)
 where h.series_id not in (select series_id from p)
 """
+
+# Reference SQL (DuckDB): the bar recipe by its rules. The newest fetch of each day wins whole,
+# merged over staged history, each field filled daily up to the later of the last valid fetch day
+# and the last merged day, then floored and, where configured, cut before the first open price.
+STAGE_BAR_SERIES_SQL = (USABLE_BODIES_SQL + ", dec as (with "
+                        + DECODE_DAILY_BARS_SQL[len(USABLE_BODIES_SQL):].lstrip().lstrip(",") + r"""),
+spec as (select series_id, floor_date, drop_leading from series_spec where recipe = 'bars'),
+o as (select d.* from dec d join spec using (series_id)
+      qualify row_number() over (partition by d.series_id, d.date order by d.fetched_at desc, d.fetch_id desc) = 1),
+h as (select distinct h.series_id, h.date, h.open, h.high, h.low, h.close, h.volume, h.high_low
+      from bar_history h join spec using (series_id)),
+has_o as (select distinct series_id from o),
+m as (select series_id, date, open, high, low, close, volume, high_low from h
+      where series_id in (select series_id from has_o)
+        and (series_id, date) not in (select series_id, date from o)
+      union all select series_id, date, open, high, low, close, volume, high_low from o),
+bar_sections as (select fetch_id, series_id, fetched_at,
+                    (js->'Time Series (Daily)')::MAP(VARCHAR, JSON) as ts from objects
+             where feed = 'bars' and json_type(js->'Time Series (Daily)') = 'OBJECT'),
+keys as (select fetch_id, series_id, fetched_at, unnest(map_keys(ts)) as k from bar_sections),
+bad as (select distinct fetch_id from keys
+        where not coalesce(regexp_full_match(k, '\d{4}-\d{2}-\d{2}') and try_strptime(k, '%Y-%m-%d') is not null, false)),
+valid_fetch as (select fetch_id, series_id, fetched_at from bar_sections where fetch_id not in (select fetch_id from bad)),
+e as (select series_id, max(fetched_at)::date as e from valid_fetch group by series_id),
+bounds as (select m.series_id, min(m.date) as start_day, greatest(max(e.e), max(m.date)) as end_day
+           from m left join e using (series_id) group by m.series_id),
+days as (select series_id, unnest(generate_series(start_day, end_day, interval 1 day))::date as date from bounds),
+both_rows as (select series_id, date, 0 as kind, open, high, low, close, volume, high_low from m
+              union all select series_id, date, 1, null, null, null, null, null, null from days),
+filled as (select series_id, date, kind,
+  last_value(open ignore nulls) over w as open, last_value(high ignore nulls) over w as high,
+  last_value(low ignore nulls) over w as low, last_value(close ignore nulls) over w as close,
+  last_value(volume ignore nulls) over w as volume, last_value(high_low ignore nulls) over w as high_low
+  from both_rows window w as (partition by series_id order by date, kind rows between unbounded preceding and current row)),
+day_rows as (select f.* exclude (kind) from filled f where kind = 1),
+floored as (select d.* from day_rows d join spec s using (series_id)
+            where s.floor_date is null or d.date >= s.floor_date),
+firsts as (select series_id, min(date) filter (where open is not null) as first_open from floored group by series_id),
+refreshed as (select f.* from floored f join spec s using (series_id) join firsts using (series_id)
+              where not s.drop_leading or f.date >= firsts.first_open)
+select * from refreshed
+union all
+select * from h where series_id not in (select series_id from has_o)
+""")
