@@ -156,3 +156,48 @@ good as (select fetch_id from typed group by fetch_id having bool_and(date is no
 select fetch_id, series_id, fetched_at, date, open, high, low, close, volume, high - low as high_low
 from typed where fetch_id in (select fetch_id from good)
 """
+
+
+# Reference SQL (DuckDB): the first reason each landed response cannot be used, in the order
+# null body, blank body, not a JSON object, vendor note, error message, missing section, bad date,
+# bad indicator value, unknown series.
+QUARANTINE_BAD_PAYLOADS_SQL = r"""
+with landed as (select distinct fetch_id, series_id, feed, fetched_at, payload from feed_payloads),
+parsed as (select *, case when payload is not null and json_valid(payload) then payload::json end as js from landed),
+obj as (select *, js is not null and json_type(js) = 'OBJECT' as is_obj from parsed),
+sect as (select *,
+  case when not is_obj then null
+       when feed = 'bars' then json_type(js->'Time Series (Daily)') = 'OBJECT'
+       when feed = 'observations' then json_type(js->'observations') = 'ARRAY'
+       when feed = 'indicator' then json_type(js->'data') = 'ARRAY'
+       else false end as has_section
+  from obj),
+dates as (
+  select fetch_id, bool_and(coalesce(regexp_full_match(k, '\d{4}-\d{2}-\d{2}') and try_strptime(k, '%Y-%m-%d') is not null, false)) as ok
+  from (select fetch_id, unnest(map_keys((js->'Time Series (Daily)')::MAP(VARCHAR, JSON))) as k from sect
+        where feed = 'bars' and has_section) group by fetch_id
+  union all
+  select fetch_id, bool_and(coalesce(regexp_full_match(e.date, '\d{4}-\d{2}-\d{2}') and try_strptime(e.date, '%Y-%m-%d') is not null, false))
+  from (select fetch_id, unnest(from_json(js->(case when feed = 'observations' then 'observations' else 'data' end),
+                                          '[{"date":"VARCHAR","value":"VARCHAR"}]')) as e
+        from sect where feed in ('observations', 'indicator') and has_section) group by fetch_id),
+vals as (
+  select fetch_id, bool_and(coalesce(regexp_full_match(e.value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                                     and isfinite(try_cast(trim(e.value) as double)), false)) as ok
+  from (select fetch_id, unnest(from_json(js->'data', '[{"date":"VARCHAR","value":"VARCHAR"}]')) as e
+        from sect where feed = 'indicator' and has_section) group by fetch_id),
+reasons as (
+  select s.fetch_id, s.series_id, s.feed, s.fetched_at,
+    case when s.payload is null then 'null_body'
+         when regexp_full_match(s.payload, '\s*') then 'empty_body'
+         when not s.is_obj then 'not_json'
+         when json_extract(s.js, '$."Information"') is not null then 'vendor_note'
+         when json_extract(s.js, '$."Error Message"') is not null then 'error_message'
+         when not s.has_section then 'missing_section'
+         when not coalesce(d.ok, true) then 'bad_date'
+         when not coalesce(v.ok, true) then 'bad_value'
+         when s.series_id not in (select series_id from series_spec) then 'unknown_series'
+    end as reason
+  from sect s left join dates d using (fetch_id) left join vals v using (fetch_id))
+select fetch_id, series_id, feed, fetched_at, reason from reasons where reason is not null
+"""
