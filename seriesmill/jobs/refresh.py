@@ -19,7 +19,8 @@ from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRE
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
-from seriesmill.jobs.ingest import DECODE_DAILY_BARS_SQL, DECODE_INDICATOR_SQL, USABLE_BODIES_SQL
+from seriesmill.jobs.ingest import (DECODE_DAILY_BARS_SQL, DECODE_INDICATOR_SQL, QUARANTINE_BAD_PAYLOADS_SQL,
+                                    USABLE_BODIES_SQL)
 from seriesmill.sources.tables import Tables
 
 BAR = list(BAR_VALUE_COLUMNS)
@@ -331,3 +332,22 @@ select * from refreshed
 union all
 select * from h where series_id not in (select series_id from has_o)
 """)
+
+# Reference SQL (DuckDB): one status row per configured series from the three recipes above and
+# the quarantine; ok means at least one usable response of the series' own feed.
+REFRESH_ALL_SERIES_SQL = ("with refreshed as (select series_id, date from (" + STAGE_BAR_SERIES_SQL + ")"
+                          " union all select series_id, date from (" + STAGE_MACRO_OBSERVATIONS_SQL + ")"
+                          " union all select series_id, date from (" + STAGE_RATE_FULL_RELOAD_SQL + ")),"
+                          " bad as (" + QUARANTINE_BAD_PAYLOADS_SQL + ")" + r"""
+, fetches as (select distinct f.fetch_id, f.series_id, f.feed, f.fetch_id not in (select fetch_id from bad) as valid
+              from feed_payloads f)
+select s.series_id, s.recipe,
+       coalesce((select bool_or(x.valid and x.feed = s.feed) from fetches x where x.series_id = s.series_id),
+                false) as ok,
+       (select count(*) from refreshed r where r.series_id = s.series_id)::bigint as rows,
+       (select min(date) from refreshed r where r.series_id = s.series_id) as first_date,
+       (select max(date) from refreshed r where r.series_id = s.series_id) as filled_through,
+       (select count(*) from fetches x where x.series_id = s.series_id and x.valid)::bigint as valid_fetches,
+       (select count(*) from fetches x where x.series_id = s.series_id and not x.valid)::bigint as failed_fetches
+from series_spec s
+""")
