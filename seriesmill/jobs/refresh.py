@@ -249,7 +249,7 @@ has_o as (select distinct series_id from o2),
 m as (select series_id, date, value from h where series_id in (select series_id from has_o)
         and (series_id, date) not in (select series_id, date from o2)
       union all select series_id, date, value from o2),
-e as (select series_id, max(fetched_at)::date as e from valid_fetch group by series_id),
+e as (select series_id, timezone('UTC', max(fetched_at))::date as e from valid_fetch group by series_id),
 bounds as (select s.series_id,
              coalesce((select min(date) from h where h.series_id = s.series_id), s.floor_date,
                       (select min(date) from o2 where o2.series_id = s.series_id)) as start_day,
@@ -275,7 +275,7 @@ e as (select i.series_id, i.date, i.value from ind i join p on p.series_id = i.s
         and (i.fetched_at, i.fetch_id) = p.k join spec s on s.series_id = i.series_id
       where s.floor_date is null or i.date >= s.floor_date),
 bounds as (select p.series_id, coalesce(s.floor_date, (select min(date) from e where e.series_id = p.series_id))
-                  as start_day, (p.k[1])::date as end_day
+                  as start_day, timezone('UTC', p.k[1])::date as end_day
            from p join spec s using (series_id)),
 days as (select series_id, unnest(generate_series(start_day, end_day, interval 1 day))::date as date
          from bounds where start_day <= end_day),
@@ -311,7 +311,7 @@ keys as (select fetch_id, series_id, fetched_at, unnest(map_keys(ts)) as k from
 bad as (select distinct fetch_id from keys
         where not coalesce(regexp_full_match(k, '\d{4}-\d{2}-\d{2}') and try_strptime(k, '%Y-%m-%d') is not null, false)),
 valid_fetch as (select fetch_id, series_id, fetched_at from bar_sections where fetch_id not in (select fetch_id from bad)),
-e as (select series_id, max(fetched_at)::date as e from valid_fetch group by series_id),
+e as (select series_id, timezone('UTC', max(fetched_at))::date as e from valid_fetch group by series_id),
 bounds as (select m.series_id, min(m.date) as start_day, greatest(max(e.e), max(m.date)) as end_day
            from m left join e using (series_id) group by m.series_id),
 days as (select series_id, unnest(generate_series(start_day, end_day, interval 1 day))::date as date from bounds),
