@@ -201,3 +201,30 @@ reasons as (
   from sect s left join dates d using (fetch_id) left join vals v using (fetch_id))
 select fetch_id, series_id, feed, fetched_at, reason from reasons where reason is not null
 """
+
+# Reference SQL (DuckDB): the newest fetch of each series and day, taken whole.
+DEDUP_KEEP_LAST_SQL = "with bars as (" + DECODE_DAILY_BARS_SQL + r""")
+select series_id, date, fetch_id, open, high, low, close, volume, high_low from bars
+qualify row_number() over (partition by series_id, date order by fetched_at desc, fetch_id desc) = 1
+"""
+
+# Reference SQL (DuckDB): each winning bar's high minus low, the last known spread carried forward.
+HIGH_LOW_SPREAD_SQL = "with latest as (" + DEDUP_KEEP_LAST_SQL + r""")
+select series_id, date, high, low,
+       last_value(high - low ignore nulls) over (partition by series_id order by date
+                                                 rows between unbounded preceding and current row) as spread
+from latest
+"""
+
+# Reference SQL (DuckDB): every day key of parsable bar bodies, read as a date and written back.
+PARSE_FORMAT_DATE_SQL = r"""
+with landed as (select distinct fetch_id, payload from feed_payloads where feed = 'bars'),
+parsed as (select fetch_id, case when json_valid(payload) then payload::json end as js from landed),
+sections as (select fetch_id, (js->'Time Series (Daily)')::MAP(VARCHAR, JSON) as ts from parsed
+             where js is not null and json_type(js) = 'OBJECT' and json_type(js->'Time Series (Daily)') = 'OBJECT'),
+keys as (select fetch_id, unnest(map_keys(ts)) as key_text from sections),
+typed as (select fetch_id, key_text,
+                 case when regexp_full_match(key_text, '\d{4}-\d{2}-\d{2}') then try_strptime(key_text, '%Y-%m-%d')::date end as date
+          from keys)
+select fetch_id, key_text, date, date is not null as valid, strftime(date, '%Y-%m-%d') as text from typed
+"""
