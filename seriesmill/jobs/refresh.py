@@ -19,8 +19,8 @@ from seriesmill.schemas import BAR_HISTORY, BAR_VALUE_COLUMNS, QUARANTINE, REFRE
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_bars, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
-from seriesmill.jobs.ingest import (DECODE_DAILY_BARS_SQL, DECODE_INDICATOR_SQL, QUARANTINE_BAD_PAYLOADS_SQL,
-                                    USABLE_BODIES_SQL)
+from seriesmill.jobs.ingest import (DECODE_DAILY_BARS_SQL, DECODE_INDICATOR_SQL, DEDUP_KEEP_LAST_SQL,
+                                    QUARANTINE_BAD_PAYLOADS_SQL, USABLE_BODIES_SQL)
 from seriesmill.sources.tables import Tables
 
 BAR = list(BAR_VALUE_COLUMNS)
@@ -351,3 +351,37 @@ select s.series_id, s.recipe,
        (select count(*) from fetches x where x.series_id = s.series_id and not x.valid)::bigint as failed_fetches
 from series_spec s
 """)
+
+# Reference SQL (DuckDB): newest decoded bars merged over staged history; a new day replaces the row whole.
+UPSERT_NEW_WINS_SQL = "with n as (" + DEDUP_KEEP_LAST_SQL + r"""),
+h as (select distinct series_id, date, open, high, low, close, volume, high_low from bar_history)
+select series_id, date, open, high, low, close, volume, high_low, 'new' as source from n
+union all
+select h.series_id, h.date, h.open, h.high, h.low, h.close, h.volume, h.high_low, 'history' from h
+where not exists (select 1 from n where n.series_id = h.series_id and n.date = h.date)
+"""
+
+# Reference SQL (DuckDB): staged and newly decoded opens appended with their tags, nothing removed.
+UNION_TAGGED_SQL = r"""
+select series_id, date, open, 'history' as tag from bar_history
+union all
+select series_id, date, open, 'new' from (""" + DEDUP_KEEP_LAST_SQL + ")"
+
+# Reference SQL (DuckDB): the next load per series, incremental from the lookback-th row from the end.
+REFRESH_PLAN_SQL = r"""
+with own as (
+  select distinct h.series_id, h.date from bar_history h join series_spec s using (series_id) where s.feed = 'bars'
+  union
+  select distinct h.series_id, h.date from scalar_history h join series_spec s using (series_id) where s.feed <> 'bars'),
+ranked as (select series_id, date, row_number() over (partition by series_id order by date desc) as rn from own),
+nth as (select s.series_id,
+               (select max(r.date) from ranked r where r.series_id = s.series_id and r.rn = s.lookback) as nth_date
+        from series_spec s),
+plan as (select s.*, n.nth_date,
+                s.recipe <> 'full_reload' and s.lookback is not null and n.nth_date is not null as incremental
+         from series_spec s join nth n using (series_id))
+select series_id, case when incremental then 'incremental' else 'full' end as mode,
+       case when incremental then nth_date else coalesce(floor_date, date '2000-01-01') end as start_date,
+       date '2026-01-02' as end_date
+from plan
+"""
