@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.jobs.refresh import refreshed_members
+from seriesmill.jobs.refresh import (STAGE_BAR_SERIES_SQL, STAGE_MACRO_OBSERVATIONS_SQL, STAGE_RATE_FULL_RELOAD_SQL,
+                                     refreshed_members)
 from seriesmill.operators import panels as PN
 from seriesmill.session import checkpoint_root, new_run_id
 from seriesmill.sources.snapshots import SnapshotStore
@@ -104,3 +105,35 @@ select column_name, not (column_name like '%high%' or column_name like '%low%'
                          or column_name like '%close%' or column_name like '%volume%') as kept
 from c
 """
+
+
+# Reference SQL (DuckDB) for the panel jobs: member rows are the refreshed rows of the three
+# recipes (a bar member contributes its open), joined to the distinct panel memberships.
+_MEMBER_ROWS_SQL = ("with refreshed as (select series_id, date, open as value from (" + STAGE_BAR_SERIES_SQL + ")"
+                    " union all select series_id, date, value from (" + STAGE_MACRO_OBSERVATIONS_SQL + ")"
+                    " union all select series_id, date, value from (" + STAGE_RATE_FULL_RELOAD_SQL + ")),"
+                    r"""
+members as (select distinct panel_id, series_id from panel_members),
+spans as (select m.panel_id, m.series_id, min(r.date) as first_date
+          from members m left join refreshed r using (series_id) group by m.panel_id, m.series_id),
+starts as (select panel_id, max(first_date) as common_start from spans group by panel_id),
+trimmed as (select m.panel_id, m.series_id, r.date, r.value
+            from members m join refreshed r using (series_id) join starts s using (panel_id)
+            where r.date >= s.common_start)
+""")
+
+COMMON_START_SQL = _MEMBER_ROWS_SQL + r"""
+select p.panel_id, count(distinct p.series_id)::bigint as members, count(p.first_date)::bigint as members_with_rows,
+       s.common_start, min(p.series_id) filter (where p.first_date = s.common_start) as limiting_series
+from spans p join starts s using (panel_id) group by p.panel_id, s.common_start
+"""
+
+TRIM_TO_COMMON_START_SQL = _MEMBER_ROWS_SQL + "select panel_id, series_id, date, value from trimmed"
+
+ALIGN_SERIES_SQL = _MEMBER_ROWS_SQL + r"""
+, sizes as (select panel_id, count(*) as members from members group by panel_id)
+select t.panel_id, t.date, z.members::bigint as members, count(*) filter (where t.value is null)::bigint as null_values
+from trimmed t join sizes z using (panel_id)
+group by t.panel_id, t.date, z.members
+having count(distinct t.series_id) = z.members
+"""
