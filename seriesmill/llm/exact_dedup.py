@@ -107,7 +107,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     kept = duplicate_groups(docs.select("doc_id", "text", key.alias("text_hash"))).where("kept")
     kept = materialize(kept.select(F.col("doc_id").alias("keep_id"), "text_hash"), "kept_texts")
-    same = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (key == F.col("text_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["keep_id"]) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == kept["text_hash"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 

@@ -134,7 +134,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radi
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words, radius)
     kept = materialize(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
                        .select("component_id").distinct(), "kept_ids")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["component_id"]), "left_semi")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
