@@ -92,7 +92,7 @@ def rename_with_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return (t.series_spec.where(F.col("feed") == "bars")
             .select("series_id", "prefix", F.explode(fields).alias("source_field"))
             .select("series_id", "source_field",
-                    F.concat(F.col("prefix"), F.substring(F.col("source_field"), 3, 1 << 20)).alias("column_name")))
+                    F.concat(F.col("prefix"), F.col("source_field").substr(F.lit(3), F.length("source_field"))).alias("column_name")))
 
 
 def ema(spark: SparkSession, data_dir: str, span: float = 30) -> DataFrame:

@@ -70,7 +70,7 @@ def save_models(spark: SparkSession, models: DataFrame, name: str = "panel_model
                 run_id: str | None = None) -> DataFrame:
     """Write a model table, one folder per panel, and read it back."""
     path = _store(spark).write(name, models, run_id or new_run_id(), partition_by=["panel_id"])
-    return spark.read.parquet(path)
+    return spark.read.schema(models.schema).parquet(path)
 
 
 def _train_folds(design: DataFrame, k: int) -> DataFrame:
@@ -133,7 +133,7 @@ def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
     store = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated")
     path = store.write("model_results", results, run_id, partition_by=["panel_id"], sort_within=["panel_id", "date"])
     store.write("test_rmse", test_errors(corrected, raw="raw_prediction"), run_id)
-    return (spark.read.parquet(path)
+    return (spark.read.schema(results.schema).parquet(path)
             .select("panel_id", "date", "features", "target", "target_ema", "prediction", "error"))
 
 

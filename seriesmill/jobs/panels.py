@@ -43,8 +43,9 @@ def model_dataset(spark: SparkSession, data_dir: str, span: float = 30,
     Reading the written table back cuts the lineage of the refresh, so every
     consumer starts from the stored panel.
     """
-    path = write_model_dataset(spark, build_model_dataset(spark, data_dir, span, rows))
-    return spark.read.parquet(path).select("panel_id", "date", "features", "target", "target_ema")
+    panel = build_model_dataset(spark, data_dir, span, rows)
+    path = write_model_dataset(spark, panel)
+    return spark.read.schema(panel.schema).parquet(path).select("panel_id", "date", "features", "target", "target_ema")
 
 
 def common_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def rebuild_history_from_landing(spark: SparkSession, data_dir: str) -> DataFram
     store = SnapshotStore(spark, f"{checkpoint_root(spark)}/rebuild")
     path = store.write("history", wide, new_run_id(), partition_by=["series_id"],
                        sort_within=["series_id", "date"])
-    return spark.read.parquet(path).select("series_id", "date", *BAR, "value")
+    return spark.read.schema(wide.schema).parquet(path).select("series_id", "date", *BAR, "value")
 
 
 def refresh_plan(spark: SparkSession, data_dir: str, as_of: str = "2026-01-02") -> DataFrame:
