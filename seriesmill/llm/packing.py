@@ -23,7 +23,7 @@ from seriesmill.session import materialize
 WINDOW = 2048
 END_OF_TEXT = 1
 TOKENIZER = "byte_bpe_50k.json"
-TEXTS_AT_ONCE = 100
+TEXTS_AT_ONCE = 500
 STOCK_ROWS = 8192  # rests to choose from at a time
 LOOSE = 0.01  # windows with more padding than this share are filled again from the next stock
 

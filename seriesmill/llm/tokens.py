@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 
-WORDS_KEPT = 600_000
+import numpy as np
+
+WORDS_KEPT = 400_000
+WORDS_AT_ONCE = 256
+MARKS = ".,!?;:*#$%&|"
 
 
 class WordEncoder:
@@ -14,7 +17,8 @@ class WordEncoder:
 
     Such a tokenizer always starts a new word at a space between two characters
     that aren't white space. Texts are cut there, and each distinct word is
-    encoded once, as long as it is among the words kept.
+    encoded once, as long as it is among the words kept. Marks that end a word
+    are a part of their own after a letter, so they are encoded apart.
     """
 
     lone_space = re.compile(r"(?<=\S) (?=\S)")
@@ -26,10 +30,22 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # Ids by word; a leading space in the key marks a text's first word, which has none itself.
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.has_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space; many go in one text, and ids with a space start the next word."""
+        lots = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = []
+        for lot, ids in zip(lots, self._encode([" " + " ".join(lot) for lot in lots])):
+            ends = [*(4 * np.flatnonzero(self.has_space[ids])).tolist(), 4 * len(ids)]
+            ids = ids.tobytes()
+            found += [ids[a:b] for a, b in zip(ends, ends[1:])]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes per id."""
@@ -43,8 +59,14 @@ class WordEncoder:
         new = set().union(*cut).difference(self.known)
         # Other white space next to a space leaves a word empty or with white space at an end.
         wide = {w for w in new if (w[w[:1] == " ":]).strip() != w[w[:1] == " ":] or not w}
-        plain = list(new - wide)
-        self.known.update(zip(plain, self._encode([w[1:] if w[0] == " " else " " + w for w in plain])))
+        marked = [(word, core, " " + word[len(core):]) for word in new - wide
+                  if (core := word.rstrip(MARKS)) != word and core[-1:].isalpha()]
+        parts = (new - wide - {word for word, _, _ in marked}).union(*(m[1:] for m in marked)).difference(self.known)
+        bare = [part for part in parts if part[0] == " "]
+        spaced = list(parts.difference(bare))
+        self.known.update(zip(bare, (ids.tobytes() for ids in self._encode([part[1:] for part in bare]))))
+        self.known.update(zip(spaced, self._encode_words(spaced)))
+        self.known.update({word: self.known[core] + self.known[marks] for word, core, marks in marked})
         if not wide:
             return [b"".join(map(self.known.__getitem__, words)) for words in cut]
         return [self._encode_wide(text) if wide.intersection(words) else
@@ -52,4 +74,4 @@ class WordEncoder:
 
     def _encode_wide(self, text: str) -> bytes:
         first, *later = self.lone_space.split(text)
-        return b"".join(self._encode([first, *(" " + word for word in later)]))
+        return b"".join(ids.tobytes() for ids in self._encode([first, *(" " + word for word in later)]))
