@@ -136,4 +136,5 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key")), "mixed_records")
     return (mix_sources(rows).select(
         "doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "source",
-        F.get("times", F.lit(0)).alias("first_time")).orderBy(F.col("first_time").asc_nulls_last()))
+        F.get("times", F.lit(0)).alias("first_time"), "key")
+        .orderBy(F.col("first_time").asc_nulls_last(), "key").drop("key"))
