@@ -94,9 +94,9 @@ def duplicate_groups(rows: DataFrame, block_chars: int = BLOCK_CHARS, block_hash
     """
     named = materialize(name_texts(rows, block_chars, block_hash), "named_texts")
     rank = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    groups = named.groupBy("depth", "name").agg(
+    groups = materialize(named.groupBy("depth", "name").agg(
         F.max("doc_id").alias("keep_id"), F.max_by("row_id", rank).alias("keep_row"),
-        F.count(F.lit(1)).alias("group_size"))
+        F.count(F.lit(1)).alias("group_size")), "text_groups")
     return (named.join(groups, ["depth", "name"])
             .withColumn("kept", F.col("row_id") == F.col("keep_row"))
             .drop("depth", "name", "row_id", "keep_row"))
