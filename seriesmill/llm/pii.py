@@ -75,7 +75,7 @@ def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
     def rewrite(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         rows = []
         for text, names in zip(texts, known):
-            names = {(n["kind"], n["value"]): n["surrogate"] for n in names}
+            names = {(n["kind"], n["value"]): n["surrogate"] for n in ([] if names is None else names)}
             parts, marks, at, length = [], [], 0, 0
             for start, end, kind, value in surrogates.find_entities(text):
                 parts += [text[at:start], names[kind, value]]
@@ -88,11 +88,9 @@ def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
     row = docs.withColumn("row", F.struct("*"))
     clean = row.where(~suspect).select("row", "text", F.array().cast(replaced_type).alias("replaced"))
     keyed = row.where(suspect).select("row", "text", text_hash.alias("key"))
-    joined = keyed.join(by_text, keyed["key"] == by_text["text_hash"], "left")
-    plain = joined.where("surrogates is null").select("row", "text", F.array().cast(replaced_type).alias("replaced"))
-    new = (joined.where("surrogates is not null").select("row", rewrite("text", "surrogates").alias("new"))
-           .select("row", "new.text", "new.replaced"))
-    return clean.unionByName(plain).unionByName(new).select(
+    new = (keyed.join(by_text, keyed["key"] == by_text["text_hash"], "left")
+           .select("row", rewrite("text", "surrogates").alias("new")).select("row", "new.text", "new.replaced"))
+    return clean.unionByName(new).select(
         F.col("row").withField("text", F.col("text")).alias("row"), "replaced").select("row.*", "replaced")
 
 

@@ -31,7 +31,8 @@ PATTERNS = {
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without a match has no entity; it is simple enough to run in any engine.
-SUSPECT = rf"@|[0-9][-. ()]*[0-9][-. ()]*[0-9]|AKIA|[=:]|{'|'.join(TITLES)}"
+SUSPECT = (rf"@|[0-9](?:[-. ()]{{0,2}}[0-9]){{3}}|AKIA|(?i:passw|pwd|token|secret|api_?key)"
+           rf"|\b(?:{'|'.join(TITLES)})\b")
 
 
 def luhn_digit(digits: str) -> str:
