@@ -66,8 +66,9 @@ def pivot_table(vectors: DataFrame, pivots: int = PIVOTS) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def distances(column: pd.Series) -> pd.Series:
-        return pd.Series([np.array([np.linalg.norm(v - p) if len(p) == len(v) else np.linalg.norm(v)
-                                    for p in chosen]) for v in column])
+        tables = {size: np.array([p if len(p) == size else np.zeros(size) for p in chosen])
+                  for size in set(map(len, column))}
+        return pd.Series([np.linalg.norm(tables[len(v)] - v, axis=1) for v in column])
 
     return materialize(vectors.withColumn("row", F.monotonically_increasing_id()).withColumn(
         "dim", F.size("vector")).withColumn("to_pivots", distances("vector")), "pivot_table")
