@@ -14,7 +14,9 @@ Each body is parsed once with ``from_json`` into one struct that covers all
 three formats, then classified. Classification and decoding are narrow,
 per-row expressions (no shuffle); only removing landed copies of the same
 fetch needs one, and that runs on the small decoded rows or on the
-classification rows, never on the payload text.
+classification rows, never on the payload text. No filter tests the parsed
+body: Spark would move it below the parse and parse again there. An unusable
+body gives a null array instead, which explodes to no rows.
 """
 
 from __future__ import annotations
@@ -46,9 +48,14 @@ BODY_SCHEMA = (
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``keys`` (top-level keys, null unless a JSON object) and ``body``."""
+    """Add ``keys`` (top-level keys, null unless the text is one JSON object) and ``body``.
+
+    JSON functions ignore what follows the first value. Inside brackets, a text
+    with more than one value is no array of one element, so it gets no keys.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
     return (payloads
-            .withColumn("keys", F.json_object_keys("payload"))
+            .withColumn("keys", F.when(one_value, F.json_object_keys("payload")))
             .withColumn("body", F.from_json("payload", BODY_SCHEMA)))
 
 
@@ -123,10 +130,9 @@ def quarantine(payloads: DataFrame, series_spec: DataFrame) -> DataFrame:
     Landed copies of one fetch are identical, so they classify alike; the
     copies are removed after classification, on rows without the body.
     """
-    return (classify_payloads(payloads, series_spec)
+    return (fetch_validity(payloads, series_spec)
             .where(F.col("reason").isNotNull())
-            .select("fetch_id", "series_id", "feed", "fetched_at", "reason")
-            .dropDuplicates(["fetch_id"]))
+            .select("fetch_id", "series_id", "feed", "fetched_at", "reason"))
 
 
 def fetch_validity(payloads: DataFrame, series_spec: DataFrame | None = None) -> DataFrame:
@@ -174,20 +180,22 @@ LANDED_COLUMNS = ["fetch_id", "series_id", "feed", "mode", "fetched_at", "landed
                   "date", "open", "high", "low", "close", "volume", "high_low", "value"]
 
 
-def decode_landing(payloads: DataFrame, series_spec: DataFrame | None = None) -> DataFrame:
+def decode_landing(payloads: DataFrame, series_spec: DataFrame | None = None, markers: bool = True) -> DataFrame:
     """All landed responses decoded into one long table, parsing each body once.
 
     One row per dated entry of a usable body, and a marker row with a null
     ``date`` for a body that is unusable (``reason`` says why), usable but
-    without entries, or for an observation outside the request window. Bars fill
+    without entries, or for an observation outside the request window; with
+    ``markers=False`` only the dated entries. Bars fill
     ``open`` .. ``high_low``; observations and indicators fill ``value``.
     Landed copies of a fetch are not removed: every consumer either
     aggregates by fetch or drops copies on these narrow rows.
     """
     classified = classify_payloads(payloads, series_spec)
     entries = F.when(F.col("reason").isNull(), _raw_entries(F.col("feed")))
+    explode = F.explode_outer if markers else F.explode
     rows = classified.select("fetch_id", "series_id", "feed", "mode", "window_start", "window_end",
-                             "fetched_at", "landed_at", "reason", F.explode_outer(entries).alias("e"))
+                             "fetched_at", "landed_at", "reason", explode(entries).alias("e"))
     typed = rows.select("fetch_id", "series_id", "feed", "mode", "window_start", "window_end",
                         "fetched_at", "landed_at", "reason", parse_iso_date(F.col("e.day")).alias("date"),
                         *[coerce_number(F.col(f"e.{c}")).alias(c) for _, c in BAR_FIELDS],
@@ -195,16 +203,16 @@ def decode_landing(payloads: DataFrame, series_spec: DataFrame | None = None) ->
     outside = (F.col("date").isNotNull() & (F.col("feed") == "observations")
                & ((F.col("date") < F.col("window_start")) | (F.col("date") > F.col("window_end"))))
     inside = ~F.coalesce(outside, F.lit(False))
-    return (typed
-            .withColumn("date", F.when(inside, F.col("date")))
-            .withColumn("value", F.when(inside, F.col("value")))
-            .withColumn("high_low", F.col("high") - F.col("low"))
-            .select(*LANDED_COLUMNS))
+    decoded = (typed
+               .withColumn("date", F.when(inside, F.col("date")))
+               .withColumn("value", F.when(inside, F.col("value")))
+               .withColumn("high_low", F.col("high") - F.col("low"))
+               .select(*LANDED_COLUMNS))
+    return decoded if markers else decoded.where(F.col("date").isNotNull())
 
 
 def _decoded(payloads: DataFrame, feed: str, columns: list[str], distinct_fetches: bool) -> DataFrame:
-    rows = (decode_landing(payloads.where(F.col("feed") == feed))
-            .where(F.col("reason").isNull() & F.col("date").isNotNull())
+    rows = (decode_landing(payloads.where(F.col("feed") == feed), markers=False)
             .select("fetch_id", "series_id", "fetched_at", "date", *columns))
     if distinct_fetches:
         rows = rows.dropDuplicates(["fetch_id", "date"])
@@ -240,18 +248,12 @@ def decode_indicator(payloads: DataFrame, distinct_fetches: bool = True) -> Data
     return _decoded(payloads, "indicator", ["value"], distinct_fetches)
 
 
-def _usable(payloads: DataFrame, feed: str) -> DataFrame:
-    return (parse_bodies(payloads.where(F.col("feed") == feed))
-            .withColumn("reason", body_problem())
-            .where(F.col("reason").isNull()))
-
-
 def explode_bar_fields(payloads: DataFrame) -> DataFrame:
     """Usable bar bodies as ``fetch_id, series_id, fetched_at, day_key, fields, date``, one row per day."""
-    usable = _usable(payloads, "bars")
-    return (usable
-            .select("fetch_id", "series_id", "fetched_at",
-                    F.explode(F.col("body").getField(BARS_SECTION)).alias("day_key", "fields"))
+    classified = classify_payloads(payloads.where(F.col("feed") == "bars"))
+    days = F.when(F.col("reason").isNull(), F.col("body").getField(BARS_SECTION))
+    return (classified
+            .select("fetch_id", "series_id", "fetched_at", F.explode(days).alias("day_key", "fields"))
             .withColumn("date", parse_iso_date(F.col("day_key"))))
 
 
@@ -269,21 +271,22 @@ def bar_field_values(payloads: DataFrame) -> DataFrame:
 def indicator_value_check(payloads: DataFrame) -> DataFrame:
     """Per indicator fetch with a ``data`` array: counts of values and of bad values."""
     parsed = parse_bodies(payloads.where(F.col("feed") == "indicator"))
-    data = F.col("body").getField(INDICATOR_SECTION)
+    data = F.when(F.col("keys").isNotNull(), F.col("body").getField(INDICATOR_SECTION))
     n_bad = F.size(F.filter(data, lambda e: ~is_decimal_text(e["value"])))
-    return (parsed.where(F.col("keys").isNotNull() & data.isNotNull())
+    return (parsed
             .select("fetch_id", "series_id",
-                    F.size(data).cast("bigint").alias("n_values"),
+                    F.when(data.isNotNull(), F.size(data)).cast("bigint").alias("n_values"),
                     n_bad.cast("bigint").alias("n_bad"))
-            .withColumn("ok", F.col("n_bad") == 0)
-            .dropDuplicates(["fetch_id"]))
+            .dropDuplicates(["fetch_id"])
+            .where(F.col("n_values").isNotNull())
+            .withColumn("ok", F.col("n_bad") == 0))
 
 
 def bar_day_keys(payloads: DataFrame) -> DataFrame:
     """Every day key of parsable bar bodies: ``fetch_id, key_text, date, valid, text``."""
     parsed = parse_bodies(payloads.where(F.col("feed") == "bars"))
-    section = F.col("body").getField(BARS_SECTION)
-    return (parsed.where(F.col("keys").isNotNull() & section.isNotNull())
+    section = F.when(F.col("keys").isNotNull(), F.col("body").getField(BARS_SECTION))
+    return (parsed
             .select("fetch_id", F.explode(F.map_keys(section)).alias("key_text"))
             .withColumn("date", parse_iso_date(F.col("key_text")))
             .withColumn("valid", F.col("date").isNotNull())
