@@ -8,8 +8,6 @@ written as node tables, one folder per panel, before anything reads them.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # Candidate id given to the deployed settings when they are scored on folds.
 DEPLOYED_ID = 0
 
@@ -32,21 +28,32 @@ class ShortPanelError(ValueError):
     """A panel has no more rows than the test set, so nothing is left to train on."""
 
 
+def _panel_sizes(panel: DataFrame) -> DataFrame:
+    return panel.groupBy("panel_id").agg(F.count("*").alias("rows"))
+
+
+def short_panel_errors(panel: DataFrame, n: int = HOLDOUT) -> DataFrame:
+    """One error row ``panel_id, step, error`` for each panel that has no training rows."""
+    return _panel_sizes(panel).where(F.col("rows") <= n).select(
+        "panel_id", F.lit("model_results").alias("step"),
+        F.concat(F.lit("panel has "), F.col("rows").cast("string"),
+                 F.lit(f" rows; more than {n} are needed to train")).alias("error"))
+
+
 def long_panels(panel: DataFrame, n: int = HOLDOUT, on_short: str = "raise") -> DataFrame:
     """Panel rows of panels with more than ``n`` rows.
 
-    With ``on_short="raise"`` a shorter panel raises :class:`ShortPanelError`
-    naming it; with ``"skip"`` such panels are logged and left out. Only the
-    per-panel row counts (one row per panel) reach the driver.
+    With ``on_short="raise"`` shorter panels raise :class:`ShortPanelError`,
+    whose message names the first ten; with ``"skip"`` they are left out
+    (:func:`short_panel_errors` lists them).
     """
-    sizes = panel.groupBy("panel_id").agg(F.count("*").alias("rows"))
-    short = [(r["panel_id"], r["rows"]) for r in sizes.where(F.col("rows") <= n).collect()]
-    if short:
-        listing = ", ".join(f"{p} ({k} rows)" for p, k in sorted(short))
-        message = f"panels need more than {n} rows to keep training rows after the test split: {listing}"
-        if on_short == "raise":
-            raise ShortPanelError(message)
-        log.warning("skipping %s", message)
+    sizes = _panel_sizes(panel)
+    if on_short == "raise":
+        short = sizes.where(F.col("rows") <= n).orderBy("panel_id").limit(10).collect()
+        if short:
+            listing = ", ".join(f"{r['panel_id']} ({r['rows']} rows)" for r in short)
+            raise ShortPanelError(
+                f"panels need more than {n} rows to keep training rows after the test split: {listing}")
     return panel.join(sizes.where(F.col("rows") > n).select("panel_id"), "panel_id", "left_semi")
 
 
@@ -81,8 +88,8 @@ def _fit_report(design: DataFrame, models: DataFrame) -> DataFrame:
     train = design.where(F.col("split") == "train")
     scored = B.score(train, models).join(train.select("panel_id", "date", "target"), ["panel_id", "date"])
     fit_stats = scored.groupBy("panel_id").agg(*E.rmse_agg("target", "raw_prediction", "fit"))
-    shape = models.groupBy("panel_id").agg(F.countDistinct("tree").cast("int").alias("n_trees"),
-                                           F.max("n_train").alias("n_train"))
+    shape = (models.groupBy("panel_id").agg(F.countDistinct("tree").cast("int").alias("n_trees"))
+             .join(train.groupBy("panel_id").agg(F.count("*").alias("n_train")), "panel_id"))
     widths = design.select("panel_id", F.size("names").cast("int").alias("n_features")).dropDuplicates(["panel_id"])
     return (shape.join(widths, "panel_id").join(fit_stats, "panel_id", "left")
             .select("panel_id", F.col("n_train").cast("bigint"), "n_features", "n_trees",
@@ -116,21 +123,27 @@ def score_and_correct(design: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
-                  panel: DataFrame | None = None) -> DataFrame:
-    """Train, score, fall back outside the training range, and publish results and test errors.
-
-    Writes the results table (``date`` first, one folder per panel) and a
-    per-panel test RMSE table before and after the fallback; returns the
-    results read back. Panels with no more than the test rows are refused
-    with a clear error, or skipped and logged with ``on_short="skip"``.
+                  panel: DataFrame | None = None, n: int = HOLDOUT, k: int = FOLDS) -> DataFrame:
+    """Validate on walk-forward folds, train, score, fall back outside the training range, and write it all.
+
+    The last ``n`` rows of each panel are the test rows. Tables written beside
+    each other in the curated folder: ``fold_scores`` (errors on ``k`` folds of the
+    training rows, before the final fit), ``model_results`` (``date`` first, one
+    folder per panel), ``test_rmse`` (before and after the fallback) and
+    ``error_report`` (one row for each panel of ``n`` rows or fewer, which gives no
+    results; with ``on_short="raise"`` it stops the job instead). Returns the
+    results read back.
     """
-    design = prepared_design(spark, data_dir, on_short=on_short, panel=panel)
+    panel = model_dataset(spark, data_dir) if panel is None else panel
+    design = prepared_design(spark, data_dir, n, on_short, panel)
     run_id = new_run_id()
+    store = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated")
+    store.write("error_report", short_panel_errors(panel, n), run_id)
+    store.write("fold_scores", _deployed_fold_scores(design, k, emit_rows=False).drop("candidate_id"), run_id)
     models = save_models(spark, B.fit_final(design), run_id=run_id)
     corrected = score_and_correct(design, models)
     results = corrected.select("date", "panel_id", "features", "target", "target_ema", "prediction",
                                E.residual(F.col("target"), F.col("prediction")).alias("error"))
-    store = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated")
     path = store.write("model_results", results, run_id, partition_by=["panel_id"], sort_within=["panel_id", "date"])
     store.write("test_rmse", test_errors(corrected, raw="raw_prediction"), run_id)
     return (spark.read.schema(results.schema).parquet(path)

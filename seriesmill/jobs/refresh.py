@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +31,19 @@ def _landed(t: Tables) -> DataFrame:
     Every recipe, the status table and the quarantine read this one table, so
     each response body is parsed once; writing it to the shared folder also
     cuts the lineage back to the JSON, so a lost executor recomputes from the
-    compact rows rather than from the bodies. The decoded rows are cached
-    only while the three reductions (per fetch, per day, per series) read them.
+    compact rows rather than from the bodies.
     """
-    decoded = decode_landing(t.feed_payloads, t.series_spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return materialize(R.reduce_landed(decoded), "landed")
-    finally:
-        decoded.unpersist()
+    return materialize(_reduced(t), "landed")
+
+
+def _reduced(t: Tables, earlier: DataFrame | None = None) -> DataFrame:
+    """The landing table in compact form, together with the compact rows of earlier runs.
+
+    The decoded rows are written once, as three reductions (per fetch, per day,
+    per series) read them.
+    """
+    decoded = materialize(decode_landing(t.feed_payloads, t.series_spec), "decoded")
+    return R.reduce_landed(decoded if earlier is None else decoded.unionByName(earlier))
 
 
 def stage_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,22 +94,31 @@ def refreshed_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
-                run_id: str | None = None) -> dict[str, str]:
+                run_id: str | None = None, resume: bool = False) -> dict[str, str]:
     """Run the refresh for every series and write its outputs as new snapshots.
 
     Writes the refreshed bar and scalar histories (one partition per series,
     sorted by date), the quarantined responses and the status table, each as
     a committed snapshot; a ``refresh_complete`` record marks the run done
-    after all of them. The decoded landing rows are checkpointed once, so each
+    after all of them. The compact landing rows are a snapshot too, so each
     body is parsed once. Returns the snapshot paths by table name.
+
+    With ``resume``, the compact rows of the last complete run under ``root``
+    are merged with the responses now in the landing table. Responses of earlier
+    runs can then be pruned: the result is that of one run over all of them,
+    on top of the given history tables.
     """
     t = Tables(spark, data_dir)
     store = SnapshotStore(spark, root or f"{checkpoint_root(spark)}/staging")
     run_id = run_id or new_run_id()
-    landed = _landed(t)
+    last = store.latest_id("refresh_complete") if resume else None
+    earlier = None if last is None else store.read("landed", snapshot_id=last)
+    landed_path = store.write("landed", _reduced(t, earlier), run_id)
+    landed = store.read("landed", snapshot_id=run_id)
     bars = R.stage_bar_series(t.series_spec, landed, t.bar_history)
     scalars = R.refreshed_scalars(t.series_spec, landed, t.scalar_history)
     paths = {
+        "landed": landed_path,
         "bar_history": store.write("bar_history", bars, run_id, partition_by=["series_id"],
                                    sort_within=["series_id", "date"]),
         "scalar_history": store.write("scalar_history", scalars, run_id, partition_by=["series_id"],

@@ -165,9 +165,12 @@ def fit_final(design: DataFrame, settings: DataFrame | None = None) -> DataFrame
     """Fit one model per panel on its training rows; returns the model table (one row per node).
 
     ``settings`` optionally holds per-panel parameter columns (by name); the
-    deployed settings fill the rest.
+    deployed settings fill the rest. Panels without a row there are not fitted.
     """
-    train = _with_base(design.where((F.col("split") == "train") & F.col("target").isNotNull()), settings)
+    train = design.where((F.col("split") == "train") & F.col("target").isNotNull())
+    if settings is not None:
+        train = train.join(settings.select("panel_id"), "panel_id", "left_semi")
+    train = _with_base(train, settings)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")

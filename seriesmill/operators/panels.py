@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators.ema import ema as ema_op
 
+# Panels of one series that are served by one copy of its rows.
+PANELS_PER_COPY = 64
+
 
 def distinct_members(panel_members: DataFrame) -> DataFrame:
     """Membership rows counted once: ``panel_id, series_id, role``."""
@@ -29,10 +32,16 @@ def member_rows(members: DataFrame, rows: DataFrame) -> DataFrame:
     """Each member's rows per panel: ``panel_id, series_id, date, value``.
 
     ``rows`` holds every series' rows as ``series_id, date, value``. A series
-    in two panels appears once per panel.
+    in two panels appears once per panel. The panels of a widely shared series
+    are dealt to several copies of its rows, so that no task has to produce them all.
     """
     ids = members.select("panel_id", "series_id").dropDuplicates()
-    return ids.join(rows.select("series_id", "date", "value"), "series_id")
+    copies = ids.groupBy("series_id").agg(F.ceil(F.count("*") / PANELS_PER_COPY).alias("_copies"))
+    dealt = ids.join(copies, "series_id").select(
+        "panel_id", "series_id", F.pmod(F.xxhash64("panel_id"), F.col("_copies")).alias("_copy"))
+    copied = rows.join(copies, "series_id").select(
+        "series_id", "date", "value", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)).alias("_copy"))
+    return dealt.join(copied, ["series_id", "_copy"]).select("panel_id", "series_id", "date", "value")
 
 
 def member_spans(members: DataFrame, rows: DataFrame) -> DataFrame:

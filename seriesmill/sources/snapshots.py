@@ -95,6 +95,11 @@ class SnapshotStore:
     def committed_path(self, table_name: str, snapshot_id: str) -> str:
         return self._latest(table_name, snapshot_id)["path"]
 
+    def latest_id(self, table_name: str) -> str | None:
+        """Id of the latest committed snapshot of ``table_name``, or None."""
+        row = self._latest(table_name)
+        return None if row is None else row["snapshot_id"]
+
     def current(self, table_name: str) -> str | None:
         """Path of the latest committed snapshot of ``table_name``, or None."""
         row = self._latest(table_name)

@@ -11,15 +11,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 BAR_CSV_SCHEMA = StructType([StructField("date", DateType())] +
                             [StructField(c, DoubleType()) for c in
                              ["open", "high", "low", "close", "volume", "high_low"]])
 
-# Raw view of a staged CSV line: the date field and up to six value fields, as text.
-RAW_CSV_SCHEMA = StructType([StructField(f"c{i}", StringType()) for i in range(7)])
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The table at ``path`` under ``schema``, or an empty table when nothing is stored there yet."""
@@ -51,19 +48,18 @@ def read_bar_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def staged_file_summary(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Per file stem of staged CSV files of any width: data lines, date bounds and header width.
 
-    All files are read in one scan as text fields; a file's header is the line
-    whose first field is ``date``. Files of the same stem in different folders
-    are counted together.
+    All files are read in one scan as lines; a file's header is the line whose
+    first field is ``date``, and its width is one more than its commas outside
+    quotes. Files of the same stem in different folders are counted together.
     """
-    raw = (spark.read.schema(RAW_CSV_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(paths)
-           .select(_file_stem().alias("file_stem"), *RAW_CSV_SCHEMA.fieldNames()))
-    is_header = F.col("c0") == "date"
-    width = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in RAW_CSV_SCHEMA.fieldNames())
-    day = F.to_date(F.col("c0"), "yyyy-MM-dd")
-    return (raw.groupBy("file_stem")
-            .agg(F.count(F.when(~is_header, 1)).alias("rows"),
-                 F.min(F.when(~is_header, day)).alias("first_date"),
-                 F.max(F.when(~is_header, day)).alias("last_date"),
-                 F.max(F.when(is_header, width)).alias("columns"))
+    lines = (spark.read.text(paths).select(_file_stem().alias("file_stem"), "value")
+             .where(F.trim("value") != "")
+             .withColumn("first", F.regexp_extract("value", r'^"?([^",]*)', 1)))
+    is_header = F.col("first") == "date"
+    width = F.size(F.split(F.regexp_replace("value", r'"[^"]*"', ""), ","))
+    day = F.to_date(F.when(~is_header & (F.col("first") != ""), F.col("first")), "yyyy-MM-dd")
+    return (lines.groupBy("file_stem")
+            .agg(F.count(F.when(~is_header, 1)).alias("rows"), F.min(day).alias("first_date"),
+                 F.max(day).alias("last_date"), F.max(F.when(is_header, width)).alias("columns"))
             .select("file_stem", F.col("rows").cast("bigint"), "first_date", "last_date",
                     F.col("columns").cast("int")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from seriesmill.schemas import TABLES
 # fewer splits than the cluster has task slots is spread over all of them.
 SPREAD_TABLES = {"feed_payloads"}
 
+# Tables that do not exist before the first refresh; they are read as empty then.
+HISTORY_TABLES = {"bar_history", "scalar_history"}
+
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Round-robin a scan over all task slots when it has fewer splits than slots.
@@ -32,9 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Columns are selected by name, so extra columns in the files are pruned at
     the scan and a missing column fails here rather than later. NaN in a
     double column is read as null: downstream, a missing value is null only.
+    A history table that does not exist yet is empty.
     """
     schema = TABLES[name]
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    try:
+        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    except AnalysisException as exc:
+        if name not in HISTORY_TABLES or exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], schema)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`").cast(f.dataType)
