@@ -202,6 +202,25 @@ def test_grades_are_learned_and_thresholds_rise():
     assert len(quality.text_features(None)) == len(quality.text_features(""))
 
 
+def test_texts_with_few_or_many_toxic_words_are_told_from_clean_ones():
+    draw, features, grades = random.Random(8), [], []
+    for i in range(1600):
+        kind = ("clean", "clean", "toxic", "poor")[i % 4]
+        words = [f"w{draw.randrange(300)}" for _ in range(40)]
+        if kind == "toxic":
+            words += [f"bad{draw.randrange(30)}" for _ in range(draw.choice([1, 2, 20]))]
+        if kind == "poor":
+            words = [f"junk{draw.randrange(9)}" if draw.random() < 0.3 else w for w in words]
+        features.append(quality.text_features(" ".join(words)))
+        grades.append({"clean": (2, 2), "toxic": (1, 0), "poor": (0, 1)}[kind])
+    grades, places = np.array(grades), np.arange(1600)
+    models, limit = quality.fit_and_set_limit(features[:1200], grades[:1200], places[:1200] // 4 % 4 == 0)
+    kept = np.array([quality.grade_chances(f, models)[-1] >= limit for f in features[1200:]])
+    shares = [kept[grades[1200:, 0] == grade].mean() for grade in range(3)]
+    assert shares[0] < 0.02 and shares[1] < 0.05 and shares[2] > 0.97
+    assert quality.fit_and_set_limit([], np.empty((0, 2), int), np.empty(0, bool))[1] == 0
+
+
 def test_surrogates_are_distinct_consistent_and_alike(spark):
     texts = [f"mail a{i % 30}@b.org from 10.0.0.{i % 30 + 1} now" for i in range(60)]
     texts += ["Frau Anna Keller came. Keller left.", "Nothing to hide, version 2.0", None, ""]
