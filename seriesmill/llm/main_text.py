@@ -23,11 +23,14 @@ SMOOTHING_LINES = 1.0  # standard deviation of the smoothing, in lines
 CONTENT_SHARE = 0.5  # content lines have this share of the mean smoothed ratio
 ARTICLE_SHARE = 0.8  # the article holds this share of the characters in content lines
 
+HIDDEN_SHARE = 0.5  # an element with more of the content characters is not beside the article
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = {"body", "main", "article", "section", "div", "td"}
-NOT_TEXT = set("head script style noscript template nav footer aside form button select textarea iframe object svg "
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+NOT_TEXT = set("head script style noscript template nav footer aside button select textarea iframe object svg "
                "canvas audio video dialog menu".split())
 SECTIONS = set("html body main article section div header footer nav aside form table td th ul ol dl blockquote".split())
 #: Words in class, id or role that mark an element as something beside the article.
@@ -46,11 +49,14 @@ class PageLines(HTMLParser):
     """Collects (text, tags, path) for each line of text outside the marked elements.
 
     ``path`` holds the numbers of the enclosing sections, negative for article elements. Missing end tags are
-    made up for as browsers do: a new paragraph or list item ends the last one.
+    made up for as browsers do: a new paragraph or list item ends the last one. Elements that only their names or a
+    form mark as something else are left out unless ``shown`` has their number; without ``shown`` all of them stay,
+    and ``marked`` and the paths name them.
     """
 
-    def __init__(self):
+    def __init__(self, shown: set[int] | None = None):
         super().__init__(convert_charrefs=True)
+        self.shown, self.marked = shown, set()
         self.open: list[tuple[str, int, bool]] = []
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
@@ -59,7 +65,8 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(-number if tag == "article" else number for tag, number, _ in self.open if tag in HOLDERS)
+            path = tuple(-number if tag == "article" else number for tag, number, _ in self.open
+                         if tag in HOLDERS or number in self.marked)
             self.lines.append((text, max(self.tags, 1), path))
             self.tags = 0
         self.text = []
@@ -85,18 +92,25 @@ class PageLines(HTMLParser):
             self.leave("li", {"ul", "ol"})
         elif tag == "body":
             self.open = []
-        hidden = bool(self.open) and self.open[-1][2] or tag in NOT_TEXT or self.is_aside(tag, dict(attrs))
+        self.elements += 1
+        hidden = bool(self.open) and self.open[-1][2] or tag in NOT_TEXT or "hidden" in dict(attrs)
+        if not hidden and self.is_aside(tag, dict(attrs)):
+            if self.shown is None:
+                self.marked.add(self.elements)
+            else:
+                hidden = self.elements not in self.shown
         if hidden:
             self.end_line()
-        self.elements += 1
         self.open.append((tag, self.elements, hidden))
 
     def is_aside(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "main", "article"):
             return False
-        names = {name.lower() for key in ("class", "id", "role") for name in NAME.findall(attrs.get(key) or "")}
+        # The id of a heading or paragraph is made from its own words.
+        keys = ("class", "role") if tag == "p" or tag in HEADINGS else ("class", "id", "role")
+        names = {name.lower() for key in keys for name in NAME.findall(attrs.get(key) or "")}
         in_article = any(tag in ("main", "article") for tag, _, _ in self.open)
-        return ("hidden" in attrs or bool(names & ASIDE_NAMES)
+        return (tag == "form" or bool(names & ASIDE_NAMES)
                 or not in_article and bool((names | {tag}) & PAGE_HEAD))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -121,15 +135,16 @@ def smoothed(ratios: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarr
     return np.convolve(ratios, kernel)[near] / np.convolve(np.ones(len(ratios)), kernel)[near]
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none."""
-    page = PageLines()
-    page.feed(html or "")
+def read_page(html: str, shown: set[int] | None = None) -> PageLines:
+    page = PageLines(shown)
+    page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
-    if not lines:
-        return ""
+    return page
+
+
+def content_held(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, dict[int, float], float]:
+    """The places of the content lines, their characters by enclosing element, and all their characters."""
     sizes = np.array([len(text) for text, _, _ in lines], float)
     ratios = smoothed(sizes / [tags for _, tags, _ in lines])
     content = np.flatnonzero(ratios >= CONTENT_SHARE * ratios.mean())
@@ -137,8 +152,29 @@ def main_text(html: str | None) -> str:
     for i in content:
         for element in lines[i][2]:
             held[element] = held.get(element, 0) + sizes[i]
+    return content, held, sizes[content].sum()
+
+
+def article_beside(lines: list[tuple[str, int, tuple[int, ...]]], element: int) -> bool:
+    """Whether an article element has text outside ``element`` and none in it."""
+    inside, outside = ({e for _, _, path in lines if (element in path) == within for e in path if e < 0}
+                       for within in (True, False))
+    return bool(outside - inside)
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page, one line per block; empty if there is none."""
+    page = read_page(html or "")
+    if page.marked and page.lines:
+        _, held, total = content_held(page.lines)
+        page = read_page(html, {e for e in page.marked if held.get(e, 0) > HIDDEN_SHARE * total
+                                and not article_beside(page.lines, e)})
+    lines = page.lines
+    if not lines:
+        return ""
+    content, held, total = content_held(lines)
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
-    enough = [e for e, size in held.items() if size >= ARTICLE_SHARE * sizes[content].sum()]
+    enough = [e for e, size in held.items() if size >= ARTICLE_SHARE * total]
     article = max(enough, key=lambda e: (e < 0, abs(e)), default=None)
     return "\n".join(text for text, _, path in lines if article is None or article in path)
 

@@ -190,6 +190,14 @@ def test_main_text_leaves_out_what_is_beside_the_article():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "a<p>b")] == ["", "", "", "a\nb"]
 
 
+def test_names_around_or_inside_the_article_do_not_hide_it():
+    body = "<p>A first paragraph with a good many words in it.</p><h2 id='related-work'>Related work</h2><p>More words, enough of them to be content.</p>"
+    wanted = "A first paragraph with a good many words in it.\nRelated work\nMore words, enough of them to be content."
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<form id='page'>", "</form>"), ("<article>", "</article>")):
+        page = f"<body>{start}<div>{body}</div><div class='sidebar'>Other pages</div>{end}</body>"
+        assert main_text.main_text(page) == wanted
+
+
 def test_grades_are_learned_and_thresholds_rise():
     draw = random.Random(4)
     marks = {0: "zzz", 1: "bad", 2: "fine"}
