@@ -3,8 +3,9 @@
 Parser events become lines of text, each with its number of tags. The ratio of
 characters to tags is smoothed over neighbouring lines and lines above a
 threshold are taken as content. The smallest article element that holds nearly
-all of them is the article, or else the smallest section; it is returned whole,
-without what its tags or names mark as something else.
+all of them is the article, or else the smallest section, widened to the sections
+around it that add content lines or headings; it is returned whole, without what
+its tags or names mark as something else.
 """
 
 from __future__ import annotations
@@ -59,6 +60,7 @@ class PageLines(HTMLParser):
         self.shown, self.marked = shown, set()
         self.open: list[tuple[str, int, bool]] = []
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.headings: set[int] = set()
         self.text: list[str] = []
         self.tags = self.elements = 0
 
@@ -67,6 +69,8 @@ class PageLines(HTMLParser):
         if text:
             path = tuple(-number if tag == "article" else number for tag, number, _ in self.open
                          if tag in HOLDERS or number in self.marked)
+            if any(tag in HEADINGS for tag, _, _ in self.open):
+                self.headings.add(len(self.lines))
             self.lines.append((text, max(self.tags, 1), path))
             self.tags = 0
         self.text = []
@@ -176,6 +180,12 @@ def main_text(html: str | None) -> str:
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
     enough = [e for e, size in held.items() if size >= ARTICLE_SHARE * total]
     article = max(enough, key=lambda e: (e < 0, abs(e)), default=None)
+    if article is not None and article > 0:
+        telling = [lines[i][2] for i in sorted({*content.tolist(), *page.headings})]
+        around = next(path for path in telling if article in path)
+        for section in reversed(around[:around.index(article)]):
+            if any(section in path and article not in path for path in telling):
+                article = section
     return "\n".join(text for text, _, path in lines if article is None or article in path)
 
 

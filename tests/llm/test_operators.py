@@ -198,6 +198,14 @@ def test_names_around_or_inside_the_article_do_not_hide_it():
         assert main_text.main_text(page) == wanted
 
 
+def test_titles_and_parts_beside_the_largest_section_stay():
+    long, short = "Many words of the article. " * 17, "The last part of the article, which is shorter than the first."
+    page = f"<body><nav>Home</nav><div><main><h1>Title</h1><div><p>{long}</p></div><div><p>{short}</p></div></main></div></body>"
+    assert main_text.main_text(page) == f"Title\n{long.strip()}\n{short}"
+    page = f"<body><div>Home</div><main><h1>Title</h1><div><p>{long}</p><p>{long}</p></div></main></body>"
+    assert main_text.main_text(page) == f"Title\n{long.strip()}\n{long.strip()}"
+
+
 def test_grades_are_learned_and_thresholds_rise():
     draw = random.Random(4)
     marks = {0: "zzz", 1: "bad", 2: "fine"}
