@@ -16,7 +16,8 @@ TITLES = {"Mr": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "Señor": "m",
 ENDINGS = {(LATIN, "m"): "on", (LATIN, "f"): "ia", (LATIN, "n"): "el", (LATIN, "s"): "er",
            (CYRILLIC, "m"): "ий", (CYRILLIC, "f"): "ия", (CYRILLIC, "n"): "ан", (CYRILLIC, "s"): "енко"}
 
-NAME = r"[^\W\d_a-zа-я][^\W\d_A-ZА-Я]+"
+CAPITAL = r"[^\W\d_a-zа-я]"
+NAME = rf"{CAPITAL}(?:(?:['’-](?={CAPITAL}))?[^\W\d_])+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -26,8 +27,8 @@ PATTERNS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret_value>[^\s\"',;]{6,})",
-    "person": rf"\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<first>{NAME})(?: (?P<last>{NAME}))?",
+    "secret": r"(?i:(?:password|passwd|pwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret_value>[^\s\"',;]{6,})",
+    "person": rf"\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<names>{NAME}(?: {NAME})*)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without a match has no entity; it is simple enough to run in any engine.
@@ -49,16 +50,15 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         if kind == "card" and luhn_digit((digits := re.sub(r"\D", "", match[0]))[:-1]) != digits[-1]:
             continue
         if kind == "person":
-            given = match["last"] is not None
-            names[match["first"]] = "name_" + (TITLES[match["title"]] if given else "s")
-            if given:
-                names[match["last"]] = "name_s"
+            *given, last = match["names"].split(" ")
+            names.update(dict.fromkeys(given, "name_" + TITLES[match["title"]]))
+            names[last] = "name_s"
             continue
         group = "secret_value" if kind == "secret" else 0
         found.append((*match.span(group), kind, match[group]))
     if names:
         taken = {i for start, end, _, _ in found for i in range(start, end)}
-        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, names))})\b")
+        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})\b")
         found += [(*m.span(), names[m[0]], m[0]) for m in again.finditer(text) if m.start() not in taken]
     return sorted(found)
 

@@ -253,6 +253,14 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert surrogates.luhn_digit(card.replace(" ", "")[:-1]) == card[-1] and card[4] == " "
 
 
+@pytest.mark.parametrize("text, values", [  # made-up names and credentials
+    ("Mr McDonald left", ["McDonald"]), ("Ms O'Neil left", ["O'Neil"]), ("Dr Jean-Luc Picard left", ["Jean-Luc", "Picard"]),
+    ("Mr John Paul Smith left", ["John", "Paul", "Smith"]), ("DB_PASSWORD=hunter2x", ["hunter2x"]),
+    ("client_secret: abc123def", ["abc123def"]), ("access_token=abc123def", ["abc123def"])])
+def test_common_forms_of_names_and_secrets_are_found(text, values):
+    assert [value for _, _, _, value in surrogates.find_entities(text)] == values
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = np.round(draw.normal(0, 9, (400, 8)))
