@@ -24,7 +24,7 @@ PATTERNS = {
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
              r"|(?<![\w-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": r"(?<!\w)(?<!\D-)\d(?:[ -]?\d){12,18}(?![\w-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "secret": r"(?i:(?:password|passwd|pwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret_value>[^\s\"',;]{6,})",
@@ -42,12 +42,28 @@ def luhn_digit(digits: str) -> str:
     return str(-doubled % 10)
 
 
+def card_end(text: str, start: int, end: int) -> int | None:
+    """Where the longest card number from ``start`` on ends, after a whole group of digits; None if there is none."""
+    for stop in [end, *(at for at in range(end - 1, start, -1) if text[at] in " -")]:
+        digits = re.sub(r"\D", "", text[start:stop])
+        if len(digits) >= 13 and int(luhn_digit(digits[:-1])) == int(digits[-1]):
+            return stop
+    return None
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of each entity in order; names found once are found again without their title."""
-    found, names = [], {}
-    for match in ENTITY.finditer(text):
+    found, names, at = [], {}, 0
+    while match := ENTITY.search(text, at):
+        at = match.end()
         kind = match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k])
-        if kind == "card" and luhn_digit((digits := re.sub(r"\D", "", match[0]))[:-1]) != digits[-1]:
+        if kind == "card":
+            end = card_end(text, *match.span())
+            if end is None:  # a card number may still begin at the next group of digits
+                at = match.start() + re.match(r"\d+[ -]?", match[0]).end()
+            else:
+                at = end
+                found.append((match.start(), end, kind, text[match.start():end]))
             continue
         if kind == "person":
             *given, last = match["names"].split(" ")

@@ -261,6 +261,13 @@ def test_common_forms_of_names_and_secrets_are_found(text, values):
     assert [value for _, _, _, value in surrogates.find_entities(text)] == values
 
 
+@pytest.mark.parametrize("text", [  # made-up runs of digits around a card number for tests
+    "2021 4111 1111 1111 1111", "2021-4111-1111-1111-1111", "4111 1111 1111 1111 123", "no 12 2021 4111 1111 1111 1111."])
+def test_card_numbers_are_found_among_other_digits(text):
+    assert [value.replace("-", " ") for _, _, kind, value in surrogates.find_entities(text) if kind == "card"] == [
+        "4111 1111 1111 1111"]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = np.round(draw.normal(0, 9, (400, 8)))
