@@ -31,8 +31,8 @@ PATTERNS = {
     "person": rf"\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<names>{NAME}(?: {NAME})*)",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: A text without a match has no entity; it is simple enough to run in any engine.
-SUSPECT = (rf"@|[0-9](?:[-. ()]{{0,2}}[0-9]){{3}}|AKIA|(?i:passw|pwd|token|secret|api_?key)"
+#: A text without a match has no entity; written for Spark, where \d would only match the digits 0 to 9.
+SUSPECT = (rf"@|\p{{Nd}}(?:[-. ()]{{0,2}}\p{{Nd}}){{3}}|AKIA|(?i:passw|pwd|token|secret|api_?key)"
            rf"|\b(?:{'|'.join(TITLES)})\b")
 
 

@@ -268,6 +268,12 @@ def test_card_numbers_are_found_among_other_digits(text):
         "4111 1111 1111 1111"]
 
 
+def test_phone_numbers_in_other_digits_are_replaced(spark):
+    text = "call 555-010-1234".translate({48 + i: 0x660 + i for i in range(10)})  # a made-up number
+    row = pii.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [r.kind for r in row.replaced] == ["phone"] and text[5:] not in row.text
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = np.round(draw.normal(0, 9, (400, 8)))
