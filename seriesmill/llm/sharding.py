@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.shared import read_table
 from seriesmill.session import materialize
+from seriesmill.sources.snapshots import SnapshotStore
 
 SHARDS = 24
 VIRTUAL_SLOTS = 4096
+MAP_TABLE = "slot_map"
 
 
 def virtual_slot(*key: Column, slots: int = VIRTUAL_SLOTS) -> Column:
@@ -69,6 +71,20 @@ def add_shard(slot_map: DataFrame, shards: int) -> DataFrame:
                     (F.col("map_version") + 1).alias("map_version")))
 
 
+def save_slot_map(store: SnapshotStore, slot_map: DataFrame, version: int = 1) -> DataFrame:
+    """Commit a version of the map and return it as stored; a version once stored stays as it is."""
+    store.write(MAP_TABLE, slot_map, f"{version:06d}")
+    return store.read(MAP_TABLE, snapshot_id=f"{version:06d}")
+
+
+def save_with_new_shard(store: SnapshotStore, shards: int) -> DataFrame:
+    """Add a shard to the latest stored map, which has ``shards`` of them, and commit the result as the next version."""
+    latest = store.latest_id(MAP_TABLE)
+    if latest is None:
+        raise ValueError("no slot map is stored yet; save one with save_slot_map first")
+    return save_slot_map(store, add_shard(store.read(MAP_TABLE, snapshot_id=latest), shards), int(latest) + 1)
+
+
 def place_records(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Each record with its ``shard`` and its gapless position there, from 0.
 

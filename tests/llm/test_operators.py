@@ -18,6 +18,7 @@ from seriesmill.llm import (
     bitslices, exact_dedup, language_mixture, main_text, mixing, packing, pii, quality, sharding, simhash_dedup,
     subset_packing, surrogates, tokens, vector_search,
 )
+from seriesmill.sources.snapshots import SnapshotStore
 
 ODD_TEXTS = [None, "", " ", "a", "a", "b a", "\n\t", "é 漢字 x", "a b c d e f g", "A B c d e f g", "x" * 70_000]
 DOCS = [(i, text, [None, "s", "S", ""][i % 4], "clash") for i, text in enumerate(ODD_TEXTS)] + [(3, "a", "s", "clash")] * 2
@@ -74,6 +75,17 @@ def test_a_new_shard_takes_slots_only_into_itself(spark):
     assert max(held) < 1.02 * min(held)
 
 
+def test_a_stored_map_grows_from_its_latest_version(spark, tmp_path):
+    records = spark.range(2_000).select(sharding.virtual_slot(F.col("id")).alias("virtual_slot"), F.lit(9).alias("size"))
+    store = SnapshotStore(spark, str(tmp_path))
+    sharding.save_slot_map(store, sharding.build_slot_map(sharding.slot_loads(records), 3))
+    for shards in (3, 4):
+        sharding.save_with_new_shard(store, shards)
+    versions = [store.read(sharding.MAP_TABLE, snapshot_id=f"{v:06d}").agg(
+        F.max("map_version"), F.countDistinct("shard")).first() for v in (1, 2, 3)]
+    assert [tuple(v) for v in versions] == [(1, 3), (2, 4), (3, 5)]
+
+
 @pytest.mark.parametrize("block_hash", [F.xxhash64, lambda block: F.length(block).cast("long")])
 def test_equal_names_mean_equal_texts_even_where_hashes_collide(spark, block_hash):
     draw = random.Random(1)
