@@ -40,6 +40,22 @@ SCALAR_HISTORY = _struct(
     ("series_id", StringType()), ("date", DateType()), ("value", DoubleType()),
 )
 
+# Landed responses decoded into rows, as a stream keeps them between batches.
+LANDED = _struct(
+    ("fetch_id", LongType()), ("series_id", StringType()), ("feed", StringType()), ("mode", StringType()),
+    ("fetched_at", TimestampType()), ("landed_at", TimestampType()), ("reason", StringType()), ("date", DateType()),
+    *[(c, DoubleType()) for c in BAR_VALUE_COLUMNS], ("value", DoubleType()),
+)
+
+# Days as a continued refresh stores them, each with the fetch that its values come from.
+STORED_DAYS = _struct(
+    *[(f.name, f.dataType) for f in BAR_HISTORY.fields], ("value", DoubleType()), ("staged", BooleanType()),
+    ("fetched_at", TimestampType()), ("fetch_id", LongType()),
+)
+
+# Refreshed daily rows of all series: bars have the bar columns, others a value.
+REFRESHED_ROWS = _struct(*[(f.name, f.dataType) for f in BAR_HISTORY.fields], ("value", DoubleType()))
+
 PANEL_MEMBERS = _struct(
     ("panel_id", StringType()), ("series_id", StringType()), ("role", StringType()),
 )

@@ -50,7 +50,7 @@ class SnapshotStore:
         if self.is_committed(table_name, snapshot_id):
             return self.committed_path(table_name, snapshot_id)
         path = self.snapshot_path(table_name, snapshot_id)
-        if self._exists(path):
+        if self.exists(path):
             path = f"{path}-retry-{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         out = df
         if partition_by:
@@ -72,14 +72,14 @@ class SnapshotStore:
             [(table_name, snapshot_id, path, fmt, datetime.now(timezone.utc))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
     def commits(self) -> DataFrame:
-        if not self._exists(self.commits_path):
+        if not self.exists(self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
