@@ -139,7 +139,7 @@ def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
     run_id = new_run_id()
     store = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated")
     store.write("error_report", short_panel_errors(panel, n), run_id)
-    store.write("fold_scores", _deployed_fold_scores(design, k, emit_rows=False).drop("candidate_id"), run_id)
+    store.write("fold_scores", _deployed_fold_scores(design, k, emit_rows=False).drop("candidate_id", "baseline_rmse"), run_id)
     models = save_models(spark, B.fit_final(design), run_id=run_id)
     corrected = score_and_correct(design, models)
     results = corrected.select("date", "panel_id", "features", "target", "target_ema", "prediction",
@@ -150,7 +150,7 @@ def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
             .select("panel_id", "date", "features", "target", "target_ema", "prediction", "error"))
 
 
-def _candidates(spark: SparkSession, data_dir: str, stage: int) -> list[dict]:
+def stage_candidates(spark: SparkSession, data_dir: str, stage: int) -> list[dict]:
     """The candidate settings of one search stage; a small configuration table."""
     grid = Tables(spark, data_dir).param_grid.where(F.col("stage") == stage).orderBy("candidate_id")
     return [r.asDict() for r in grid.collect()]
@@ -159,7 +159,7 @@ def _candidates(spark: SparkSession, data_dir: str, stage: int) -> list[dict]:
 def search_stage(design: DataFrame, candidates: list[dict], k: int = FOLDS,
                  base: DataFrame | None = None) -> DataFrame:
     """Mean validation RMSE of each candidate per panel over walk-forward folds, with the winner marked."""
-    scores = B.fold_search(design, _train_folds(design, k), candidates, base=base)
+    scores = B.fold_search(design, candidates, k, base=base)
     return B.best_by_mean(scores)
 
 
@@ -170,7 +170,7 @@ def _winner_settings(ranked: DataFrame, grid: DataFrame) -> DataFrame:
 def grid_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
     """First-stage candidates scored on walk-forward folds per panel; the winner is refitted and saved."""
     design = prepared_design(spark, data_dir)
-    ranked = materialize(search_stage(design, _candidates(spark, data_dir, 1), k), "ranked")
+    ranked = materialize(search_stage(design, stage_candidates(spark, data_dir, 1), k), "ranked")
     grid = Tables(spark, data_dir).param_grid
     save_models(spark, B.fit_final(design, _winner_settings(ranked, grid)), name="grid_search_models")
     return ranked.select("panel_id", F.col("candidate_id").cast("bigint"), "folds", "mean_rmse", "is_best")
@@ -222,7 +222,7 @@ def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> Data
 
 
 def _deployed_fold_scores(design: DataFrame, k: int, emit_rows: bool) -> DataFrame:
-    return B.fold_search(design, _train_folds(design, k), [{"candidate_id": DEPLOYED_ID}], emit_rows=emit_rows)
+    return B.fold_search(design, [{"candidate_id": DEPLOYED_ID}], k, emit_rows=emit_rows)
 
 
 def walk_forward_report(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A panel is small (one row per weekday) but there are many panels, folds and
 candidate settings, and every combination is an independent fit. Spark
-distributes those fits: rows are keyed by ``(panel_id, fold, chunk)`` and
-each group fits its share of candidates in one Pandas task with the learner
-of :mod:`seriesmill.functions.trees`. Everything around the fits (scaling,
+distributes those fits: a panel's training rows are packed into one row of
+arrays, and each task fits a few candidates on it with the learner of
+:mod:`seriesmill.functions.trees`, cutting the folds itself. Everything around the fits (scaling,
 fold assignment, RMSE, winners, importance) is ordinary DataFrame work.
 
 Fitted models are tables: one row per tree node, keyed by ``panel_id``. They
@@ -39,7 +39,7 @@ PARAM_COLUMNS = [f.name for f in fields(BoostParams) if f.name != "seed"]
 MODEL_SCHEMA = ("panel_id string, tree int, node int, feature_index int, feature string, threshold double, "
                 "value double, gain double, base double, max_depth int, n_train bigint")
 SCORE_SCHEMA = ("panel_id string, fold int, candidate_id bigint, n_train bigint, n_valid bigint, "
-                "train_rmse double, valid_rmse double")
+                "train_rmse double, valid_rmse double, baseline_rmse double")
 FOLD_PREDICTION_SCHEMA = "panel_id string, fold int, candidate_id bigint, date date, actual double, prediction double"
 
 
@@ -98,31 +98,40 @@ def _rmse(actual: np.ndarray, pred: np.ndarray) -> float | None:
     return float(np.sqrt(np.mean((actual[ok] - pred[ok]) ** 2))) if ok.any() else None
 
 
-def _fold_fits(pdf: pd.DataFrame, candidates: list[dict], emit_rows: bool) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    train = pdf[(pdf["role"] == "train") & pdf["target"].notna()]
-    valid = pdf[pdf["role"] == "valid"]
-    out = []
-    if len(train) == 0:
-        return pd.DataFrame(out)
-    xt, yt = _matrix(train), train["target"].to_numpy(dtype=float)
-    xv, yv = _matrix(valid), valid["target"].to_numpy(dtype=float)
-    panel, fold = pdf["panel_id"].iloc[0], int(pdf["fold"].iloc[0])
-    seed_row = pdf.iloc[0].to_dict()
-    for cand in candidates:
-        params = params_from({**{k: seed_row.get(f"base_{k}") for k in PARAM_COLUMNS}, **cand},
-                             params_from({k: seed_row.get(f"base_{k}") for k in PARAM_COLUMNS}))
-        model = fit(xt, yt, params)
-        pv = predict(model, xv) if len(valid) else np.zeros(0)
-        if emit_rows:
-            out.extend({"panel_id": panel, "fold": fold, "candidate_id": cand.get("candidate_id"),
-                        "date": d, "actual": a, "prediction": float(p)}
-                       for d, a, p in zip(valid["date"], valid["target"], pv))
-        else:
-            out.append({"panel_id": panel, "fold": fold, "candidate_id": cand.get("candidate_id"),
-                        "n_train": len(train), "n_valid": int(valid["target"].notna().sum()),
-                        "train_rmse": _rmse(yt, predict(model, xt)), "valid_rmse": _rmse(yv, pv)})
-    return pd.DataFrame(out)
+def packed_training(design: DataFrame) -> DataFrame:
+    """One row per panel with its training rows by date: days (since 1970), y, and x with the rows' features in a line."""
+    rows = design.where(F.col("split") == "train").groupBy("panel_id").agg(
+        F.array_sort(F.collect_list(F.struct("date", "target", "x"))).alias("rows"))
+    return rows.select("panel_id", F.transform("rows", lambda r: F.unix_date(r["date"])).alias("days"),
+                       F.transform("rows", lambda r: r["target"]).alias("y"),
+                       F.flatten(F.transform("rows", lambda r: r["x"])).alias("x"))
+
+
+def _fold_fits(panel: dict, candidates: list[dict], k: int, emit_rows: bool) -> list[tuple]:
+    """Score or prediction rows of some candidates on the expanding folds of one packed panel.
+
+    Folds are those of :func:`seriesmill.operators.evaluation.walk_forward_folds`; a fold without a training target has none.
+    """
+    days, y = np.asarray(panel["days"], int), np.asarray(panel["y"], float)
+    x = np.asarray(panel["x"], float).reshape(len(y), -1)
+    base, block, out = params_from({c: panel[f"base_{c}"] for c in PARAM_COLUMNS}), len(y) // (k + 1), []
+    for fold in range(k if block else 0):
+        first = len(y) - (k - fold) * block
+        train, valid = np.flatnonzero(~np.isnan(y[:first])), slice(first, first + block)
+        if not len(train):
+            continue
+        xt, yt, yv = x[train], y[train], y[valid]
+        for candidate in candidates:
+            model = fit(xt, yt, params_from(candidate, base))
+            predicted = predict(model, x[valid])
+            key = (panel["panel_id"], fold, candidate["candidate_id"])
+            if emit_rows:
+                out += [(*key, np.datetime64(int(day), "D").item(), None if np.isnan(actual) else actual, p)
+                        for day, actual, p in zip(days[valid], yv, predicted)]
+            else:
+                out.append((*key, len(train), int((~np.isnan(yv)).sum()), _rmse(yt, predict(model, xt)),
+                            _rmse(yv, predicted), _rmse(yv, np.full(len(yv), yt.mean()))))
+    return out
 
 
 def _with_base(rows: DataFrame, base: DataFrame | None) -> DataFrame:
@@ -134,31 +143,30 @@ def _with_base(rows: DataFrame, base: DataFrame | None) -> DataFrame:
     return rows.join(base.select("panel_id", *cols), "panel_id", "left")
 
 
-def fold_search(design: DataFrame, folds: DataFrame, candidates: list[dict], base: DataFrame | None = None,
-                per_task: int = 4, emit_rows: bool = False) -> DataFrame:
-    """Fit every candidate on every fold of every panel and score it.
+def fold_search(design: DataFrame, candidates: list[dict], k: int, base: DataFrame | None = None,
+                per_task: int = 2, emit_rows: bool = False) -> DataFrame:
+    """Fit every candidate on each of ``k`` walk-forward folds of every panel's training rows and score it.
 
-    ``folds`` is the output of :func:`seriesmill.operators.evaluation.walk_forward_folds`.
-    Candidates are split into chunks of ``per_task``; each ``(panel, fold,
-    chunk)`` is one task, so the work spreads over the cluster however many
-    panels, folds or candidates there are. ``base`` optionally gives per-panel
-    settings that a candidate's null entries fall back to. Returns one score
-    row per ``(panel_id, fold, candidate_id)``, or with ``emit_rows`` one row
-    per validation date with its prediction.
+    Each task takes ``per_task`` candidates and one packed panel, so no
+    training row is copied per fold, and the work spreads over the cluster
+    however many panels or candidates there are. ``base`` optionally gives
+    per-panel settings that a candidate's null entries fall back to. Returns one
+    score row per ``(panel_id, fold, candidate_id)``, whose ``baseline_rmse`` is
+    the error of the mean training target, or with ``emit_rows`` one row per
+    validation date with its prediction.
     """
     chunks = max(1, math.ceil(len(candidates) / per_task))
     by_chunk = [candidates[i::chunks] for i in range(chunks)]
-    rows = (folds.join(design.select("panel_id", "date", "target", "x"), ["panel_id", "date"])
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
-    rows = _with_base(rows, base)
+    packed = _with_base(packed_training(design), base).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     schema = FOLD_PREDICTION_SCHEMA if emit_rows else SCORE_SCHEMA
+    columns = [field.split()[0] for field in schema.split(", ")]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _fold_fits(pdf, by_chunk[int(pdf["chunk"].iloc[0])], emit_rows)
-        return out if len(out) else pd.DataFrame({c.split()[0]: [] for c in schema.split(", ")})
+    def run(batches):
+        for batch in batches:
+            for panel in batch.to_dict("records"):
+                yield pd.DataFrame(_fold_fits(panel, by_chunk[panel["chunk"]], k, emit_rows), columns=columns)
 
-    return spread_fits(rows, "panel_id", "fold", "chunk").groupBy("panel_id", "fold", "chunk").applyInPandas(
-        run, schema)
+    return spread_fits(packed, "panel_id", "chunk").mapInPandas(run, schema)
 
 
 def fit_final(design: DataFrame, settings: DataFrame | None = None) -> DataFrame:
@@ -199,7 +207,7 @@ def score(design: DataFrame, models: DataFrame) -> DataFrame:
     """
     def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if len(rows) == 0 or len(nodes) == 0:
-            return pd.DataFrame({"panel_id": [], "date": [], "raw_prediction": []})
+            return pd.DataFrame({"panel_id": [], "date": [], "raw_prediction": []}, dtype=object)
         n_trees = int(nodes["tree"].max()) + 1
         size = int(nodes["node"].max()) + 1
         model = {"base": float(nodes["base"].iloc[0]), "max_depth": int(nodes["max_depth"].iloc[0]),

@@ -68,6 +68,10 @@ PARAM_GRID = _struct(
     ("reg_alpha", DoubleType()), ("reg_lambda", DoubleType()), ("gamma", DoubleType()),
 )
 
+# Panels of tuning studies and their finished daily history, apart from the daily refresh.
+STUDY_PANELS = PANEL_MEMBERS
+STUDY_HISTORY = SCALAR_HISTORY
+
 TABLES = {
     "series_spec": SERIES_SPEC,
     "feed_payloads": FEED_PAYLOADS,
@@ -75,6 +79,8 @@ TABLES = {
     "scalar_history": SCALAR_HISTORY,
     "panel_members": PANEL_MEMBERS,
     "param_grid": PARAM_GRID,
+    "study_panels": STUDY_PANELS,
+    "study_history": STUDY_HISTORY,
 }
 
 REFRESH_STATUS = _struct(

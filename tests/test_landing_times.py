@@ -12,7 +12,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.jobs import backtest
+from seriesmill.jobs import backtest, monitoring, retention
 from seriesmill.jobs.continuation import RefreshChain
 from seriesmill.operators import ema, panels as panel_ops
 from seriesmill.plans import refresh as R
@@ -159,3 +159,26 @@ def test_panels_hold_what_each_day_knew(spark, folder):
                 assert row.features == {s: last[s].value for s in roles if s != target}
                 assert row.known_target == last[target].value and row.target == final.get((target, day(i)), (None,))[0]
                 assert math.isclose(row.target_ema, last[target].ema, rel_tol=1e-12)
+
+
+def test_gaps_are_runs_of_days_without_an_observation(spark, folder):
+    gaps = {r.series_id: tuple(r)[1:] for r in monitoring.series_gap_report(spark, folder).collect()}
+    assert gaps == {
+        "stock": (2, day(5), day(6), 0, day(9), day(9)),  # days 8 and 2 are gaps of one day or none
+        "macro": (5, day(-1), day(3), 5, day(-2), day(3)),
+        "rate": (7, day(2), day(8), 7, day(1), day(8)),
+        "quiet": (None, None, None, None, None, day(1)),
+        "listed": (0, None, None, 0, day(5), day(5))}
+
+
+def test_a_refresh_needs_only_the_kept_responses(spark, folder, tmp_path):
+    tables = Tables(spark, folder)
+    uses = retention.response_uses(decoded_until(tables, noon(99)), tables.series_spec)
+    found = {r.fetch_id: (r.days_used, r.decision) for r in uses.collect()}
+    assert found == {1: (1, "keep"), 2: (1, "keep"), 3: (2, "keep"), 5: (3, "keep"), 6: (2, "keep"), 7: (0, "superseded"),
+                     8: (2, "keep"), 9: (0, "unusable"), 10: (2, "keep")}
+    kept, archived = retention.split_landing(tables.feed_payloads, uses)
+    assert sorted(r.fetch_id for r in kept.collect()) == [1, 2, 3, 5, 6, 8, 10]
+    assert sorted(r.fetch_id for r in archived.collect()) == [7, 9]
+    smaller = write_folder(spark, tmp_path / "kept", [r for r in RESPONSES if found[r[0]][1] == "keep"])
+    assert refreshed(Tables(spark, smaller), noon(99)) == refreshed(tables, noon(99))

@@ -65,11 +65,10 @@ def test_panel_fit_score_and_importance(spark):
 
 def test_fold_search_scores_every_candidate_and_fold(spark):
     design = B.design_matrix(E.holdout_split(_panel(spark, 150), 30))
-    folds = E.walk_forward_folds(design.where("split = 'train'").select("panel_id", "date"), 3)
     cands = [{"candidate_id": 1, "max_depth": 1, "n_estimators": 5},
              {"candidate_id": 2, "max_depth": 2, "n_estimators": 20},
              {"candidate_id": 3, "max_depth": 2, "n_estimators": 20}]
-    scores = B.fold_search(design, folds, cands, per_task=2)
+    scores = B.fold_search(design, cands, 3, per_task=2)
     assert scores.count() == 9
     ranked = B.best_by_mean(scores).collect()
     best = [r for r in ranked if r["is_best"]]
