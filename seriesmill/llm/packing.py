@@ -24,6 +24,7 @@ WINDOW = 2048
 END_OF_TEXT = 1
 TOKENIZER = "byte_bpe_50k.json"
 TEXTS_AT_ONCE = 500
+ROWS_AT_ONCE = 1024  # pieces read or returned at a time, which may hold their ids
 STOCK_ROWS = 8192  # rests to choose from at a time
 LOOSE = 0.01  # windows with more padding than this share are filled again from the next stock
 
@@ -71,11 +72,11 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, stock_rows: int = STOCK
         next_id = TaskContext.get().partitionId() << 33
         stock = None
         for batch in batches:
-            for first in range(0, batch.num_rows, stock_rows):
-                part = pa.Table.from_batches([batch.slice(first, stock_rows)])
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = pa.Table.from_batches([batch.slice(first, ROWS_AT_ONCE)])
                 full = part["length"].to_numpy() == window
-                whole, rest = part.filter(full), part.filter(~full)
-                yield from place(whole, np.arange(next_id, next_id + len(whole)), np.zeros(len(whole), int))
+                whole, rest = np.flatnonzero(full), part.filter(~full)
+                yield from place(part, whole, next_id + np.arange(len(whole)), np.zeros(len(whole), int))
                 next_id += len(whole)
                 stock = rest if stock is None else pa.concat_tables([stock, rest])
                 if len(stock) >= stock_rows:
@@ -85,11 +86,14 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, stock_rows: int = STOCK
         if stock is not None:
             yield from fill(stock, next_id, 1.0)[1]
 
-    def place(rows: pa.Table, sequence: np.ndarray, offset: np.ndarray) -> list[pa.RecordBatch]:
-        return (rows.append_column("sequence_id", pa.array(sequence, pa.int64()))
-                .append_column("offset", pa.array(offset, pa.int64())).combine_chunks().to_batches())
+    def place(rows: pa.Table, order: np.ndarray, sequence: np.ndarray, offset: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for first in range(0, len(order), ROWS_AT_ONCE):
+            now = slice(first, first + ROWS_AT_ONCE)
+            yield from (rows.take(order[now]).append_column("sequence_id", pa.array(sequence[now], pa.int64()))
+                        .append_column("offset", pa.array(offset[now], pa.int64())).combine_chunks().to_batches())
 
-    def fill(stock: pa.Table, next_id: int, loose: float) -> tuple[int, list[pa.RecordBatch], pa.Table]:
+    def fill(stock: pa.Table, next_id: int, loose: float) -> tuple[int, Iterator[pa.RecordBatch], pa.Table]:
+        stock = stock.combine_chunks()
         lengths = stock["length"].to_numpy()
         windows = subset_packing.pack_lengths(lengths, window)
         again = [w for w in windows if window - lengths[w].sum() > loose * window]
@@ -102,7 +106,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, stock_rows: int = STOCK
         sizes = np.array([len(w) for w in windows], int)
         before = np.cumsum(lengths[order]) - lengths[order]
         starts = np.cumsum(sizes) - sizes
-        return len(windows), place(stock.take(order), np.repeat(next_id + np.arange(len(windows)), sizes),
+        return len(windows), place(stock, order, np.repeat(next_id + np.arange(len(windows)), sizes),
                                    before - np.repeat(before[starts], sizes)), stock.take(left)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
