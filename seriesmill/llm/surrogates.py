@@ -83,7 +83,7 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     """A replacement that looks like ``value``; the same key, value and attempt always give the same.
 
     Letters stay letters of their case and script, digits stay digits, and marks
-    stay. Later attempts also lengthen names and the like, so there is always another.
+    stay. Later attempts also lengthen it, or draw from all addresses, so there is always another.
     """
     blocks = (hashlib.blake2b(f"{kind}\0{value}\0{attempt}\0{i}".encode(), key=key).digest() for i in count())
     stream = (byte for block in blocks for byte in block)
@@ -106,13 +106,13 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "ip":
         bounds = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
         return ".".join(str(low + (next(stream) << 8 | next(stream)) % (high - low + 1))
-                        for low, high in (bounds[len(part)] for part in value.split(".")))
+                        for low, high in (bounds[min(len(part) + attempt // 4, 3)] for part in value.split(".")))
     if kind == "card":
-        changed = value[0] + like(value[1:-1])
+        changed = value[0] + like(value[1:-1]) + like("0" * (attempt // 4))
         return changed + luhn_digit(re.sub(r"\D", "", changed))
     if kind == "email":
         name, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
         return f"{like(name)}{like('0' * (attempt // 4))}@{like(host)}.{top}"
     kept = {"access_key": 4, "iban": 2}.get(kind, re.match(r"\+?\d*", value).end() if value[0] == "+" else 0)
-    return value[:kept] + like(value[kept:])
+    return value[:kept] + like(value[kept:]) + like("0" * (attempt // 4))

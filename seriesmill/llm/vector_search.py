@@ -91,7 +91,8 @@ def top_matches(vectors: DataFrame, is_query, top: int = TOP, pivots: int = PIVO
 
     keys = ["dim", "block", "query_block"]
     candidates = dealt(table, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-    asked = dealt(table.where("is_query"), "query_block", query_blocks, "block", blocks).groupBy(*keys)
+    # A table of its own, as Spark would prune the columns of one side of the cogroup by what the other needs.
+    asked = dealt(materialize(table.where("is_query"), "queries"), "query_block", query_blocks, "block", blocks).groupBy(*keys)
 
     def search(found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = []

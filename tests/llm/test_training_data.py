@@ -5,6 +5,7 @@ All texts, vectors, pages and personal data here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -286,12 +287,22 @@ def test_phone_numbers_in_other_digits_are_replaced(spark):
     assert [r.kind for r in row.replaced] == ["phone"] and text[5:] not in row.text
 
 
+def test_short_addresses_all_get_surrogates(spark):
+    """Version numbers look like addresses; here every one of single digits occurs, so that none of them is free."""
+    values = [(".".join(digits),) for digits in itertools.product("123456789", repeat=4)]
+    entities = spark.createDataFrame(values, "value string").select(F.lit("ip").alias("kind"), "value")
+    found = {r.surrogate for r in pii.assign_surrogates(entities).collect()}
+    assert len(found) == len(values) and not found & {v for v, in values}
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = np.round(draw.normal(0, 9, (400, 8)))
     vectors[100:160] = vectors[99]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
-    found = vector_search.top_matches(table, F.col("id") % 20 == 0, pivots=5).collect()
+    matches = vector_search.top_matches(table, F.col("id") % 20 == 0, pivots=5)
+    found = matches.collect()
+    assert matches.count() == len(found) and matches.where("rank = 1").count() == 20
     wanted = []
     for i in range(0, 400, 20):
         order = [j for j in np.lexsort((np.arange(400), -(vectors @ vectors[i]))) if j != i][:5]
