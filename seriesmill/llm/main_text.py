@@ -5,7 +5,8 @@ characters to tags is smoothed over neighbouring lines and lines above a
 threshold are taken as content. The smallest article element that holds nearly
 all of them is the article, or else the smallest section, widened to the sections
 around it that add content lines or headings; it is returned whole, without what
-its tags or names mark as something else.
+its tags or names mark as something else. Where only the whole page holds the
+content, the ratio chooses the lines as well (see ``flat_region``).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ SMOOTHING_LINES = 1.0  # standard deviation of the smoothing, in lines
 CONTENT_SHARE = 0.5  # content lines have this share of the mean smoothed ratio
 ARTICLE_SHARE = 0.8  # the article holds this share of the characters in content lines
 
-HIDDEN_SHARE = 0.5  # an element with more of the content characters is not beside the article
+HIDDEN_SHARE = 0.5  # what holds more of the content characters is not beside the article
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -40,6 +41,9 @@ ASIDE_NAMES = set("ad ads advert advertisement advertising banner sponsor sponso
                   "navigation navbar menu breadcrumb breadcrumbs footer share sharing social related recommended "
                   "newsletter subscribe subscription signup login popup modal overlay widget pagination pager "
                   "complementary contentinfo search".split())
+#: Those of them that may also be what a part of an article is about.
+TOPIC_NAMES = set("banner notice notification alert promotion menu navigation share sharing social related recommended "
+                  "subscription signup login widget overlay search".split())
 PAGE_HEAD = {"header", "masthead", "topbar"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -57,11 +61,14 @@ class PageLines(HTMLParser):
 
     def __init__(self, shown: set[int] | None = None):
         super().__init__(convert_charrefs=True)
-        self.shown, self.marked = shown, set()
+        self.shown, self.marked, self.unsure = shown, set(), set()
         self.open: list[tuple[str, int, bool]] = []
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.headings: set[int] = set()
+        self.links: set[int] = set()  # lines whose text is all in links
+        self.body = 0
         self.text: list[str] = []
+        self.linked = True
         self.tags = self.elements = 0
 
     def end_line(self) -> None:
@@ -71,9 +78,11 @@ class PageLines(HTMLParser):
                          if tag in HOLDERS or number in self.marked)
             if any(tag in HEADINGS for tag, _, _ in self.open):
                 self.headings.add(len(self.lines))
+            if self.linked:
+                self.links.add(len(self.lines))
             self.lines.append((text, max(self.tags, 1), path))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], True
 
     def leave(self, tag: str, within: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -95,7 +104,7 @@ class PageLines(HTMLParser):
         if tag == "li":
             self.leave("li", {"ul", "ol"})
         elif tag == "body":
-            self.open = []
+            self.open, self.body = [], self.elements + 1
         self.elements += 1
         hidden = bool(self.open) and self.open[-1][2] or tag in NOT_TEXT or "hidden" in dict(attrs)
         if not hidden and self.is_aside(tag, dict(attrs)):
@@ -114,6 +123,12 @@ class PageLines(HTMLParser):
         keys = ("class", "role") if tag == "p" or tag in HEADINGS else ("class", "id", "role")
         names = {name.lower() for key in keys for name in NAME.findall(attrs.get(key) or "")}
         in_article = any(tag in ("main", "article") for tag, _, _ in self.open)
+        if in_article and tag != "form" and names - ASIDE_NAMES and not names & (ASIDE_NAMES - TOPIC_NAMES):
+            # Such as "search-engines": what the element holds will tell.
+            if names & TOPIC_NAMES and tag not in HEADINGS:
+                self.unsure.add(self.elements)
+                return True
+            return False
         return (tag == "form" or bool(names & ASIDE_NAMES)
                 or not in_article and bool((names | {tag}) & PAGE_HEAD))
 
@@ -129,6 +144,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
+            self.linked = self.linked and (any(tag == "a" for tag, _, _ in self.open) or data.isspace())
 
 
 def smoothed(ratios: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray:
@@ -159,6 +175,28 @@ def content_held(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndar
     return content, held, sizes[content].sum()
 
 
+def telling_lines(lines: list[tuple[str, int, tuple[int, ...]]], links: set[int]) -> list[int]:
+    """The places of lines that have the ratio of content themselves, whatever is around them, and are no links."""
+    own = np.array([len(text) / tags for text, tags, _ in lines])
+    return [i for i in np.flatnonzero(own >= CONTENT_SHARE * own.mean()).tolist() if i not in links]
+
+
+def flat_region(page: PageLines) -> list[int]:
+    """The places of the article's lines on a page without any section of its own for it.
+
+    They run from the first to the last telling line, with the headings right before, without lists of links. If
+    most of the text lies in the body itself, the sections after its last line are beside the article.
+    """
+    lines, rich = page.lines, telling_lines(page.lines, page.links)
+    if not rich:
+        return list(range(len(lines)))
+    direct = [i for i in rich if len(lines[i][2]) < 2]
+    if sum(len(lines[i][0]) for i in direct) > HIDDEN_SHARE * sum(len(lines[i][0]) for i in rich):
+        rich = direct
+    start = min((h for h in page.headings if h < rich[0] and not page.links & set(range(h, rich[0]))), default=rich[0])
+    return [i for i in range(start, rich[-1] + 1) if i not in page.links or not page.links & {i - 1, i + 1}]
+
+
 def article_beside(lines: list[tuple[str, int, tuple[int, ...]]], element: int) -> bool:
     """Whether an article element has text outside ``element`` and none in it."""
     inside, outside = ({e for _, _, path in lines if (element in path) == within for e in path if e < 0}
@@ -171,7 +209,8 @@ def main_text(html: str | None) -> str:
     page = read_page(html or "")
     if page.marked and page.lines:
         _, held, total = content_held(page.lines)
-        page = read_page(html, {e for e in page.marked if held.get(e, 0) > HIDDEN_SHARE * total
+        telling = {e for i in telling_lines(page.lines, page.links) for e in page.lines[i][2]} if page.unsure else set()
+        page = read_page(html, {e for e in page.marked if e in page.unsure & telling or held.get(e, 0) > HIDDEN_SHARE * total
                                 and not article_beside(page.lines, e)})
     lines = page.lines
     if not lines:
@@ -186,7 +225,9 @@ def main_text(html: str | None) -> str:
         for section in reversed(around[:around.index(article)]):
             if any(section in path and article not in path for path in telling):
                 article = section
-    return "\n".join(text for text, _, path in lines if article is None or article in path)
+    if article is None or article == page.body:
+        return "\n".join(lines[i][0] for i in flat_region(page))
+    return "\n".join(text for text, _, path in lines if article in path)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -199,6 +240,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page and its length; null or empty pages have an empty text."""
+    """The main text of every page and its length; null or empty pages have an empty text.
+
+    Repeated rows get equal texts; an empty table gives no rows.
+    """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

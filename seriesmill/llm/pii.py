@@ -60,7 +60,8 @@ def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
     """``docs`` with new ``text`` and ``replaced``, an array of (kind, start, surrogate) in the new text.
 
     Only texts that may hold an entity are moved between tasks. Null texts stay
-    null, and texts without an entity stay as they are.
+    null, and texts without an entity stay as they are. If ``docs`` has a column
+    ``replaced`` it stays, and the new one is called ``replaced_``.
     """
     suspect = F.coalesce(F.col("text").rlike(surrogates.SUSPECT), F.lit(False))
     text_hash = F.xxhash64("text")
@@ -90,8 +91,11 @@ def replace_personal_data(docs: DataFrame, key: bytes = KEY) -> DataFrame:
     keyed = row.where(suspect).select("row", "text", text_hash.alias("key"))
     new = (keyed.join(by_text, keyed["key"] == by_text["text_hash"], "left")
            .select("row", rewrite("text", "surrogates").alias("new")).select("row", "new.text", "new.replaced"))
+    name = "replaced"
+    while name in docs.columns:
+        name += "_"
     return clean.unionByName(new).select(
-        F.col("row").withField("text", F.col("text")).alias("row"), "replaced").select("row.*", "replaced")
+        F.col("row").withField("text", F.col("text")).alias("row"), "replaced").select("row.*", F.col("replaced").alias(name))
 
 
 def replace_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

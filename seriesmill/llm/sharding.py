@@ -17,6 +17,7 @@ from seriesmill.sources.snapshots import SnapshotStore
 
 SHARDS = 24
 VIRTUAL_SLOTS = 4096
+SLOT_PARTS = 64  # rows of a slot are numbered in as many parts, so that a very common text keeps no task busy alone
 MAP_TABLE = "slot_map"
 
 
@@ -88,24 +89,27 @@ def save_with_new_shard(store: SnapshotStore, shards: int) -> DataFrame:
 def place_records(records: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Each record with its ``shard`` and its gapless position there, from 0.
 
-    Positions are counted inside a virtual slot and shifted by the rows of the
-    shard's earlier slots, so no task ever holds a whole shard.
+    ``records`` have a ``part`` of their virtual slot. Positions are counted
+    inside a part and shifted by the rows of the shard's earlier parts, so no
+    task ever holds a whole shard, nor a whole slot where one text fills it.
     """
-    earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(
+    parts = records.groupBy("virtual_slot", "part").agg(F.count(F.lit(1)).alias("part_rows"))
+    earlier = Window.partitionBy("shard").orderBy("virtual_slot", "part").rowsBetween(
         Window.unboundedPreceding, -1)
-    placed = slot_map.select("virtual_slot", "shard", "map_version",
-                             F.coalesce(F.sum("slot_rows").over(earlier), F.lit(0)).alias("first"))
-    inside = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
+    placed = parts.join(slot_map, "virtual_slot").select(
+        "virtual_slot", "part", "shard", "map_version",
+        F.coalesce(F.sum("part_rows").over(earlier), F.lit(0)).alias("first"))
+    inside = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy(*order)) - 1
     return (records.withColumn("inside", inside)
-            .join(F.broadcast(placed), "virtual_slot")  # at most one row per virtual slot
-            .withColumn("position", F.col("first") + F.col("inside")).drop("first", "inside"))
+            .join(F.broadcast(placed), ["virtual_slot", "part"])  # at most SLOT_PARTS rows per virtual slot
+            .withColumn("position", F.col("first") + F.col("inside")).drop("first", "inside", "part"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes.
 
     A document weighs its UTF-8 bytes and 8 more; a null text has none of its
-    own. A repeated row is placed like any other row, and an empty table gives
+    own. Equal texts share a shard, where null counts as empty. A repeated row is placed like any other row, and an empty table gives
     no rows. ``slot`` is the row's position in its shard; ``grown_shard`` is
     always null, because the sizes decide where slots go.
     """
@@ -113,7 +117,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        virtual_slot(F.col("doc_id"), text).alias("virtual_slot")), "sharded_records")
+        virtual_slot(text).alias("virtual_slot"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS)).cast("int").alias("part")), "sharded_records")
     slot_map = materialize(build_slot_map(slot_loads(rows)), "slot_map")
     return place_records(rows, slot_map, ["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

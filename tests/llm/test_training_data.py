@@ -63,6 +63,9 @@ def test_shards_are_even_and_gapless(spark, folder):
         assert slots == list(range(len(slots)))
     assert all(r.text_crc32 == zlib.crc32((t or "").encode()) for r in rows
                for t in [dict((d[0], d[1]) for d in DOCS)[r.doc_id]])
+    by_text = {}
+    for r in rows:  # equal texts share a shard
+        assert by_text.setdefault(r.text_crc32, r.shard) == r.shard
     assert sharding.shard_documents(spark, f"{folder}/none").count() == 0
 
 
@@ -219,6 +222,31 @@ def test_titles_and_parts_beside_the_largest_section_stay():
     assert main_text.main_text(page) == f"Title\n{long.strip()}\n{long.strip()}"
 
 
+def test_flat_pages_lose_menu_copyright_and_comments():
+    long = "Many words of the article, which lies right in the body of the page."
+    page = f"""<body><ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/c'>Contact</a></ul><h1>Title</h1>
+      <p>{long}</p><p>Short one.</p><p>{long}</p><p>&copy; 2024</p><div><p>Nice article, thank you for writing it all up!</p></div></body>"""
+    assert main_text.main_text(page) == f"Title\n{long}\nShort one.\n{long}"
+
+
+def test_parts_of_an_article_may_be_about_searching_or_sharing():
+    long = "Many words of the article, enough of them to be content of the page."
+    page = f"""<body><article><h1>Title</h1><p>{long}</p><section class='search-engines'><h2 class='search-title'>Engines</h2>
+      <p>{long}</p></section><div class='related-posts'><a href='/a'>One</a><a href='/b'>Two</a></div>
+      <div class='comment-list'><p>{long}</p></div></article></body>"""
+    assert main_text.main_text(page) == f"Title\n{long}\nEngines\n{long}"
+
+
+def test_columns_named_like_those_of_an_operator_stay(spark):
+    rows = spark.createDataFrame([(1, "mail a@b.org", 7, "mine"), (2, None, 8, None)],
+                                 "doc_id long, text string, quality_chances int, replaced string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert sorted(map(tuple, quality.keep_good(rows, labels).collect())) == sorted(map(tuple, rows.collect()))
+    new = pii.replace_personal_data(rows)
+    assert new.columns == [*rows.columns, "replaced_"]
+    assert {r.doc_id: (r.replaced, len(r.replaced_)) for r in new.collect()} == {1: ("mine", 1), 2: (None, 0)}
+
+
 def test_grades_are_learned_and_thresholds_rise():
     draw = random.Random(4)
     marks = {0: "zzz", 1: "bad", 2: "fine"}
