@@ -18,6 +18,7 @@ A tree is stored in heap order (children of node ``i`` are ``2i+1`` and
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +48,9 @@ DEPLOYED = BoostParams(max_depth=2, learning_rate=0.1, n_estimators=100, subsamp
 
 
 def _soft(g: np.ndarray | float, alpha: float):
-    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+    if isinstance(g, float):
+        return math.copysign(max(abs(g) - alpha, 0.0), g)
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0) if alpha else g
 
 
 def _score(g, h, p: BoostParams):
@@ -55,31 +58,27 @@ def _score(g, h, p: BoostParams):
     return t * t / (h + p.reg_lambda)
 
 
-def _best_split(x: np.ndarray, g: np.ndarray, p: BoostParams):
-    """Best split of one node over all columns of ``x``: ``(gain, threshold, column)``.
+def _best_split(xs: np.ndarray, gs: np.ndarray, total: float, p: BoostParams):
+    """Best split of one node: ``(gain, threshold, column)``.
 
-    All candidate columns are sorted at once; cumulative gradient sums give
+    ``xs`` and ``gs`` have a line per candidate column with the node's values in
+    rising order and the gradients beside them; cumulative gradient sums give
     every split position's gain in one array, so a node costs a handful of
     numpy calls however many columns it considers. Ties go to the first
     column and the lowest threshold.
     """
-    n, c = x.shape
-    if n < 2:
-        return -np.inf, np.nan, -1
-    order = np.argsort(x, axis=0, kind="stable")
-    xs = np.take_along_axis(x, order, axis=0)
-    gl = np.cumsum(g[order], axis=0)[:-1]
-    hl = np.arange(1, n, dtype=float)[:, None]
-    gt, ht = g.sum(), float(n)
-    gr, hr = gt - gl, ht - hl
-    ok = (xs[1:] > xs[:-1]) & (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
+    n = xs.shape[1]
+    hl = np.arange(1, n, dtype=float)
+    hr = n - hl
+    ok = xs[:, 1:] > xs[:, :-1]
+    ok &= (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
     if not ok.any():
         return -np.inf, np.nan, -1
-    gain = 0.5 * (_score(gl, hl, p) + _score(gr, hr, p) - _score(gt, ht, p)) - p.gamma
-    gain = np.where(ok, gain, -np.inf)
-    flat = int(np.argmax(gain.T))
-    col, k = divmod(flat, n - 1)
-    return float(gain[k, col]), float((xs[k, col] + xs[k + 1, col]) / 2.0), col
+    gl = np.cumsum(gs, axis=1)[:, :-1]
+    gain = 0.5 * (_score(gl, hl, p) + _score(total - gl, hr, p) - _score(total, float(n), p)) - p.gamma
+    gain[~ok] = -np.inf
+    col, k = divmod(int(np.argmax(gain)), n - 1)
+    return float(gain[col, k]), float((xs[col, k] + xs[col, k + 1]) / 2.0), col
 
 
 def _n_cols(rate: float, n: int) -> int:
@@ -87,8 +86,13 @@ def _n_cols(rate: float, n: int) -> int:
 
 
 def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> dict:
-    """Fit the ensemble; returns ``base``, and per tree the heap arrays stacked by tree."""
+    """Fit the ensemble; returns ``base``, and per tree the heap arrays stacked by tree.
+
+    Columns are sorted once; a node takes its rows out of them in that order.
+    """
     n, f = x.shape
+    order = np.argsort(x.T, axis=1, kind="stable")
+    ranked = np.take_along_axis(x.T, order, axis=1)
     rng = np.random.default_rng(p.seed)
     size = 2 ** (p.max_depth + 1) - 1
     feature = np.full((p.n_estimators, size), -1, dtype=np.int64)
@@ -108,11 +112,16 @@ def fit(x: np.ndarray, y: np.ndarray, p: BoostParams) -> dict:
             nxt = {}
             for node, idx in members.items():
                 g = g_all[idx]
-                leaf = -p.learning_rate * float(_soft(g.sum(), p.reg_alpha)) / (len(idx) + p.reg_lambda)
-                value[t, node] = leaf
+                total = float(g.sum())
+                value[t, node] = -p.learning_rate * _soft(total, p.reg_alpha) / (len(idx) + p.reg_lambda)
                 if depth == p.max_depth or len(idx) < 2:
                     continue
-                gn, thr, pos = _best_split(x[np.ix_(idx, level_cols)], g, p)
+                here = np.zeros(n, dtype=bool)
+                here[idx] = True
+                near = order[level_cols]
+                inside, shape = here[near], (len(level_cols), len(idx))
+                gn, thr, pos = _best_split(ranked[level_cols][inside].reshape(shape),
+                                           g_all[near[inside]].reshape(shape), total, p)
                 if pos < 0 or not gn > 0.0:
                     continue
                 best = (gn, thr, int(level_cols[pos]))

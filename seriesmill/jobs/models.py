@@ -123,7 +123,8 @@ def score_and_correct(design: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
-                  panel: DataFrame | None = None, n: int = HOLDOUT, k: int = FOLDS) -> DataFrame:
+                  panel: DataFrame | None = None, n: int = HOLDOUT, k: int = FOLDS,
+                  settings: DataFrame | None = None) -> DataFrame:
     """Validate on walk-forward folds, train, score, fall back outside the training range, and write it all.
 
     The last ``n`` rows of each panel are the test rows. Tables written beside
@@ -131,16 +132,21 @@ def model_results(spark: SparkSession, data_dir: str, on_short: str = "skip",
     training rows, before the final fit), ``model_results`` (``date`` first, one
     folder per panel), ``test_rmse`` (before and after the fallback) and
     ``error_report`` (one row for each panel of ``n`` rows or fewer, which gives no
-    results; with ``on_short="raise"`` it stops the job instead). Returns the
-    results read back.
+    results; with ``on_short="raise"`` it stops the job instead). ``settings``
+    holds parameter columns by ``panel_id``, such as a table stored by
+    :func:`seriesmill.jobs.studies.promote_tuned_settings`; panels without a row
+    there use the deployed settings. Returns the results read back.
     """
     panel = model_dataset(spark, data_dir) if panel is None else panel
     design = prepared_design(spark, data_dir, n, on_short, panel)
     run_id = new_run_id()
     store = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated")
     store.write("error_report", short_panel_errors(panel, n), run_id)
-    store.write("fold_scores", _deployed_fold_scores(design, k, emit_rows=False).drop("candidate_id", "baseline_rmse"), run_id)
-    models = save_models(spark, B.fit_final(design), run_id=run_id)
+    if settings is not None:
+        settings = design.select("panel_id").distinct().join(settings, "panel_id", "left")
+    store.write("fold_scores", _deployed_fold_scores(design, k, emit_rows=False, base=settings)
+                .drop("candidate_id", "baseline_rmse"), run_id)
+    models = save_models(spark, B.fit_final(design, settings), run_id=run_id)
     corrected = score_and_correct(design, models)
     results = corrected.select("date", "panel_id", "features", "target", "target_ema", "prediction",
                                E.residual(F.col("target"), F.col("prediction")).alias("error"))
@@ -185,13 +191,12 @@ def best_candidate(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFr
                     "learning_rate", F.col("n_estimators").cast("int")))
 
 
-def two_stage(design: DataFrame, grid: DataFrame, k: int = FOLDS) -> tuple[DataFrame, DataFrame]:
+def tune(design: DataFrame, grid: DataFrame, k: int = FOLDS) -> tuple[DataFrame, DataFrame]:
     """Two search rounds per panel over ``grid`` (a table shaped like ``param_grid``).
 
     Round one scores the stage-1 candidates; round two scores the stage-2
     candidates with depth, rate and tree count taken from each panel's
-    round-one winner. Returns the winners table and the final models, refitted
-    with both winners' settings.
+    round-one winner. Returns the winners table and both winners' settings.
     """
     spark = design.sparkSession
     cands = {stage: [r.asDict() for r in grid.where(F.col("stage") == stage).orderBy("candidate_id").collect()]
@@ -201,14 +206,19 @@ def two_stage(design: DataFrame, grid: DataFrame, k: int = FOLDS) -> tuple[DataF
     second = materialize(search_stage(design, cands[2], k, base=base), "stage2")
     stage2 = (_winner_settings(second, grid).drop("max_depth", "learning_rate", "n_estimators")
               .join(base, "panel_id"))
-    final = save_models(spark, B.fit_final(design, stage2), name="two_stage_models")
     w1 = first.where("is_best").select("panel_id", F.col("candidate_id").alias("stage1_candidate_id"),
                                         F.col("mean_rmse").alias("stage1_rmse"))
     w2 = second.where("is_best").select("panel_id", F.col("candidate_id").alias("stage2_candidate_id"),
                                          F.col("mean_rmse").alias("stage2_rmse"))
     winners = w1.join(w2, "panel_id").select("panel_id", F.col("stage1_candidate_id").cast("bigint"), "stage1_rmse",
                                              F.col("stage2_candidate_id").cast("bigint"), "stage2_rmse")
-    return winners, final
+    return winners, stage2.select("panel_id", *B.PARAM_COLUMNS)
+
+
+def two_stage(design: DataFrame, grid: DataFrame, k: int = FOLDS) -> tuple[DataFrame, DataFrame]:
+    """The winners of :func:`tune` and the final models, refitted with their settings and saved."""
+    winners, settings = tune(design, grid, k)
+    return winners, save_models(design.sparkSession, B.fit_final(design, settings), name="two_stage_models")
 
 
 def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
@@ -221,8 +231,8 @@ def two_stage_search(spark: SparkSession, data_dir: str, k: int = FOLDS) -> Data
     return winners
 
 
-def _deployed_fold_scores(design: DataFrame, k: int, emit_rows: bool) -> DataFrame:
-    return B.fold_search(design, [{"candidate_id": DEPLOYED_ID}], k, emit_rows=emit_rows)
+def _deployed_fold_scores(design: DataFrame, k: int, emit_rows: bool, base: DataFrame | None = None) -> DataFrame:
+    return B.fold_search(design, [{"candidate_id": DEPLOYED_ID}], k, base=base, emit_rows=emit_rows)
 
 
 def walk_forward_report(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:

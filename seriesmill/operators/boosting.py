@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.functions import trees
+from seriesmill.functions import shapley, trees
 from seriesmill.functions.trees import DEPLOYED, BoostParams, fit, predict
 from seriesmill.operators import evaluation as E
 
@@ -33,6 +33,7 @@ from seriesmill.operators import evaluation as E
 # not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(shapley)
 
 PARAM_COLUMNS = [f.name for f in fields(BoostParams) if f.name != "seed"]
 
@@ -199,6 +200,18 @@ def fit_final(design: DataFrame, settings: DataFrame | None = None) -> DataFrame
     return spread_fits(train, "panel_id").groupBy("panel_id").applyInPandas(run, MODEL_SCHEMA)
 
 
+def _ensemble(nodes: pd.DataFrame) -> dict:
+    """The learner's model from one panel's rows of a model table."""
+    shape = int(nodes["tree"].max()) + 1, int(nodes["node"].max()) + 1
+    model = {"base": float(nodes["base"].iloc[0]), "max_depth": int(nodes["max_depth"].iloc[0]),
+             "feature": np.full(shape, -1, dtype=np.int64), "threshold": np.full(shape, np.nan), "value": np.zeros(shape)}
+    t, n = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+    model["feature"][t, n] = nodes["feature_index"].to_numpy()
+    model["threshold"][t, n] = nodes["threshold"].to_numpy()
+    model["value"][t, n] = nodes["value"].to_numpy()
+    return model
+
+
 def score(design: DataFrame, models: DataFrame) -> DataFrame:
     """Score rows with their panel's model: ``panel_id, date, raw_prediction``.
 
@@ -208,23 +221,35 @@ def score(design: DataFrame, models: DataFrame) -> DataFrame:
     def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if len(rows) == 0 or len(nodes) == 0:
             return pd.DataFrame({"panel_id": [], "date": [], "raw_prediction": []}, dtype=object)
-        n_trees = int(nodes["tree"].max()) + 1
-        size = int(nodes["node"].max()) + 1
-        model = {"base": float(nodes["base"].iloc[0]), "max_depth": int(nodes["max_depth"].iloc[0]),
-                 "feature": np.full((n_trees, size), -1, dtype=np.int64),
-                 "threshold": np.full((n_trees, size), np.nan), "value": np.zeros((n_trees, size))}
-        t, n = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
-        model["feature"][t, n] = nodes["feature_index"].to_numpy()
-        model["threshold"][t, n] = nodes["threshold"].to_numpy()
-        model["value"][t, n] = nodes["value"].to_numpy()
         return pd.DataFrame({"panel_id": rows["panel_id"], "date": rows["date"],
-                             "raw_prediction": predict(model, _matrix(rows))})
+                             "raw_prediction": predict(_ensemble(nodes), _matrix(rows))})
 
     return (design.select("panel_id", "date", "x").groupBy("panel_id")
             .cogroup(models.groupBy("panel_id"))
             .applyInPandas(run, "panel_id string, date date, raw_prediction double"))
 
 
+def explain(design: DataFrame, models: DataFrame) -> DataFrame:
+    """Shapley values of each test row: ``panel_id, date, contributions, base_score, score``.
+
+    ``contributions`` has one value per entry of ``x``, measured against the panel's training rows with a target,
+    whose mean score is ``base_score``.
+    """
+    def run(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        test = rows[rows["split"] == "test"]
+        if len(test) == 0 or len(nodes) == 0:
+            return pd.DataFrame({c: [] for c in ("panel_id", "date", "contributions", "base_score", "score")}, dtype=object)
+        model = _ensemble(nodes)
+        x, known = _matrix(test), _matrix(rows[(rows["split"] == "train") & rows["target"].notna()].sort_values("date"))
+        return pd.DataFrame({"panel_id": test["panel_id"], "date": test["date"],
+                             "contributions": list(shapley.contributions(model, x, known)),
+                             "base_score": predict(model, known).mean(), "score": predict(model, x)})
+
+    return (design.select("panel_id", "date", "split", "target", "x").groupBy("panel_id")
+            .cogroup(models.groupBy("panel_id"))
+            .applyInPandas(run, "panel_id string, date date, contributions array<double>, base_score double, score double"))
+
+
 def feature_importance(models: DataFrame, design: DataFrame) -> DataFrame:
     """Per panel and feature: splits using it, its share of the total split gain, and its rank."""
     names = (design.select("panel_id", "names").dropDuplicates(["panel_id"])

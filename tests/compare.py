@@ -7,7 +7,8 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-TABLES = ["series_spec", "feed_payloads", "bar_history", "scalar_history", "panel_members", "param_grid"]
+TABLES = ["series_spec", "feed_payloads", "bar_history", "scalar_history", "panel_members", "param_grid",
+          "study_panels", "study_history"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

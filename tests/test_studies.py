@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.functions.trees import DEPLOYED, fit, predict
-from seriesmill.jobs import studies
+from seriesmill.functions.shapley import contributions
+from seriesmill.functions.trees import DEPLOYED, BoostParams, fit, predict
+from seriesmill.jobs import models, studies
 from seriesmill.operators import boosting as B
 from seriesmill.operators import evaluation as E
-from seriesmill.operators import ridge
+from seriesmill.operators import forecasting, ridge
+from seriesmill.session import checkpoint_root
+from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.wide_csv import read_wide, write_wide
 
 START = dt.date(2024, 1, 1)
@@ -89,3 +93,79 @@ def test_wide_files_keep_names_and_values(spark, tmp_path):
     assert found == sorted((p, d, i, name, -7.0 if value is None else value)
                            for p, d, values in rows for i, (name, value) in enumerate(zip(names[p], values), 1))
     assert len(list((tmp_path / "wide").glob("*/part-*"))) == 2
+
+
+def test_contributions_equal_the_mean_over_all_orders_of_switching():
+    draw = np.random.default_rng(3)
+    known, x = np.round(draw.normal(size=(25, 4)), 1), np.round(draw.normal(size=(6, 4)), 1)
+    model = fit(known, known[:, 0] * known[:, 1] + known[:, 2], BoostParams(max_depth=3, n_estimators=12))
+    wanted, orders = np.zeros(x.shape), list(itertools.permutations(range(4)))
+    for row, total in zip(x, wanted):
+        for order in orders:
+            mixed = known.copy()
+            for feature in order:
+                before = predict(model, mixed).mean()
+                mixed[:, feature] = row[feature]
+                total[feature] += (predict(model, mixed).mean() - before) / len(orders)
+    assert np.allclose(contributions(model, x, known), wanted, atol=1e-9)
+
+
+def test_explained_rows_add_up_to_the_score(spark, data_root, panel):
+    rows = studies.explain_predictions(spark, f"{data_root}/sf0.001", 40, panel).toPandas()
+    assert set(rows["panel_id"]) == {"p"} and len(rows) == 40 * 3 and set(rows["feature"]) == {"a", "b", "target_ema"}
+    by_day = rows.groupby("date").agg({"contribution": "sum", "base_score": "first", "score": "first"})
+    assert np.allclose(by_day["contribution"] + by_day["base_score"], by_day["score"], rtol=1e-9)
+    shown = panel.where("panel_id = 'p'").select("date", F.explode("features").alias("feature", "value")).toPandas()
+    both = rows.merge(shown, on=["date", "feature"])
+    assert len(both) == 80 and np.array_equal(both["value_x"], both["value_y"], equal_nan=True)
+
+
+def test_tuned_settings_are_promoted_where_they_beat_the_deployed_ones(spark, data_root, panel):
+    """The made-up grid has one sound setting in each round; panel q has training rows but no target in them."""
+    grid = spark.createDataFrame(
+        [(1, 1, 1, 0.001, 1, None, None), (2, 1, 3, 0.3, 60, None, None), (3, 2, None, None, None, 1.0, 1.0), (4, 2, None, None, None, 0.1, 0.3)],
+        "candidate_id long, stage int, max_depth int, learning_rate double, n_estimators int, subsample double, colsample_bytree double"
+    ).selectExpr("*", "1.0D as colsample_bylevel", "1 as min_child_weight", "0.0D as reg_alpha", "1.0D as reg_lambda", "0.0D as gamma")
+    level = panel.withColumn("target", F.when(F.col("panel_id") == "p", F.col("features")["b"]).otherwise(F.col("target")))
+    rows = {r.panel_id: r for r in studies.promote_tuned_settings(spark, f"{data_root}/sf0.001", 40, 11, level, grid).collect()}
+    assert rows.keys() == {"p", "q"} and rows["p"].stage1_candidate_id == 2 and rows["p"].inside_rows > 30
+    assert rows["p"].promoted == (rows["p"].tuned_rmse < rows["p"].deployed_rmse)
+    assert (rows["q"].stage1_candidate_id, rows["q"].inside_rows, rows["q"].promoted) == (None, 0, False)
+    assert rows["q"].tuned_rmse == rows["q"].deployed_rmse
+    settings = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated").read("panel_settings")
+    stored = {r.panel_id: r for r in settings.collect()}
+    assert len(stored) == settings.count() and {"p", "q", "r"} < stored.keys()
+    assert stored["p"].n_estimators == (60 if rows["p"].promoted else 100) and stored["r"].subsample == DEPLOYED.subsample
+    scored = models.model_results(spark, "", panel=level.where("panel_id = 'p'"), n=40, k=3, settings=settings).toPandas()
+    errors = (scored["target"] - scored["prediction"]).dropna()
+    assert np.sqrt(np.mean(errors ** 2)) == pytest.approx(min(rows["p"].tuned_rmse, rows["p"].deployed_rmse))
+
+
+def test_forecasts_use_only_what_was_known(spark):
+    days = np.flatnonzero(np.is_busday(np.arange(19700, 20000).astype("datetime64[D]"))) + 19700
+    draw = np.random.default_rng(2)
+    y, x = np.cumsum(draw.normal(size=len(days))), draw.normal(size=(len(days), 2))
+    y[[0, 50, 150]], x[::9, 1] = np.nan, np.nan
+    for horizon in (1, 5, 20):
+        rows = forecasting.forecast_panel(days, y, x, horizon, 60)
+        for cut in (170, 190):
+            later = np.arange(len(days)) > cut
+            again = forecasting.forecast_panel(days, np.where(later, 99.0, y), np.where(later[:, None], 99.0, x), horizon, 60)
+            upto = rows.index <= cut
+            assert rows[upto][["last_known", "forecast", "n_train"]].equals(again[upto][["last_known", "forecast", "n_train"]])
+        for i, r in rows.iterrows():
+            known = [v for v in y[:i + 1] if v == v]
+            first = min(d for d in rows["date"] if (d.year, d.month) == (r["date"].year, r["date"].month))
+            outcomes = [j + horizon for j in range(1, len(days) - horizon) if y[j + horizon] == y[j + horizon]]
+            assert r["last_known"] == known[-1]
+            assert r["n_train"] == sum(days[j] < (first - dt.date(1970, 1, 1)).days for j in outcomes)
+            assert i + horizon >= len(days) or np.array_equal(r["actual"], y[i + horizon], equal_nan=True)
+
+
+def test_short_panels_have_no_forecasts(spark, data_root, panel):
+    weekdays = panel.where(F.weekday("date") < 5)
+    rows = studies.forecast_ahead(spark, f"{data_root}/sf0.001", 40, weekdays).toPandas()
+    assert rows.groupby(["panel_id", "horizon"]).size().to_dict() == {
+        (p, h): 40 for p in ("p", "q") for h in (1, 5, 20)}
+    errors = SnapshotStore(spark, f"{checkpoint_root(spark)}/curated").read("forecast_rmse").toPandas()
+    assert set(errors["horizon"]) == {1, 5, 20} and errors["rmse_forecast"].notna().any()
