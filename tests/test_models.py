@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmill.functions import trees
 from seriesmill.functions.trees import DEPLOYED, BoostParams, fit, predict
 from seriesmill.jobs.models import ShortPanelError, long_panels
 from seriesmill.operators import boosting as B
@@ -100,3 +101,14 @@ def test_two_stage_search_takes_first_round_settings(spark):
     # the final model uses the first round's depth and tree count
     assert final.agg(F.countDistinct("tree")).first()[0] == 30
     assert final.agg(F.max("max_depth")).first()[0] == 2
+
+
+def test_settings_that_differ_in_tree_count_share_one_fit(monkeypatch):
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(60, 3)), rng.normal(size=60)
+    settings = [BoostParams(n_estimators=n, subsample=0.7, learning_rate=rate) for rate in (0.1, 0.2) for n in (5, 12)]
+    alone, fits = [fit(x, y, p) for p in settings], []
+    monkeypatch.setattr(trees, "fit", lambda *args: fits.append(args) or fit(*args))
+    for a, b in zip(alone, trees.fit_all(x, y, settings)):
+        assert all(np.array_equal(a[k], b[k], equal_nan=True) for k in a)
+    assert len(fits) == 2
