@@ -9,10 +9,14 @@ Texts of the middle grade must score between two thresholds, whether they hold
 one toxic word or twenty, which keeps the weights of toxic words small. So a
 second regression ranks toxic texts below poor ones, and a text is as likely of
 the top grade as the stricter of the two says.
+
+All rated texts are learned from. Many are dealt into shares of a few thousand,
+each is fitted in a task of its own, and the models are averaged.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 
@@ -25,7 +29,8 @@ from seriesmill.llm.shared import read_table, ship_by_value
 from seriesmill.session import materialize
 
 BUCKETS = 1 << 18
-RATED_DOCS = 8000  # rated documents to fit on, about
+FIT_DOCS = 8000  # rated documents of one fit, about
+HELD_OUT = 4  # one in so many rated documents, or shares of them, sets the limit
 LEAST_DOCS = 3  # a feature needs as many of them
 STEM = 4  # letters of a word's beginning, which its inflected forms share
 STEPS = 300
@@ -71,6 +76,9 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, grade_count: int
     common = np.bincount(columns, minlength=BUCKETS) >= LEAST_DOCS
     rows, columns = rows[common[columns]], (np.cumsum(common) - 1)[columns[common[columns]]]
     size = int(common.sum())
+    # Texts by feature: most weights are 0 after a few steps, and a score needs only the others.
+    rows, counts = rows[np.argsort(columns, kind="stable")], np.bincount(columns, minlength=size)
+    starts = np.cumsum(counts) - counts
     weight = 1 / np.maximum(np.bincount(grades, minlength=grade_count), 1)[grades]
     weight /= max(weight.sum(), 1e-9)
     # The thresholds are a first one and the logarithms of the gaps after it, which keeps their order.
@@ -78,7 +86,10 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, grade_count: int
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
         weights, thresholds = state[:size], _thresholds(state[size:])
-        score = np.bincount(rows, weights[columns], len(features))
+        used = np.flatnonzero(weights)
+        spans = counts[used]
+        places = np.arange(spans.sum()) + np.repeat(starts[used] - np.cumsum(spans) + spans, spans)
+        score = np.bincount(rows[places], np.repeat(weights[used], spans), len(features))
         tail = 1 / (1 + np.exp(np.clip(thresholds[:, None] - score, -30, 30)))
         tails = np.vstack([np.ones(len(features)), tail, np.zeros(len(features))])
         upper, lower = tails[grades, np.arange(len(features))], tails[grades + 1, np.arange(len(features))]
@@ -89,10 +100,12 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, grade_count: int
                                  for k in range(grade_count - 1)])
         later = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate([
-            -np.bincount(columns, (up - down)[rows], size),
+            -np.add.reduceat((up - down).take(rows), starts) if size else np.empty(0),
             later * np.concatenate([[1.0], np.exp(state[size + 1:])])])
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.99 * square + 0.01 * gradient ** 2
+        mean *= 0.9
+        mean += 0.1 * gradient
+        square *= 0.99
+        square += 0.01 * gradient ** 2
         pace = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
         state = state - pace * mean / (1 - 0.9 ** step)
         # Features whose pull stays below the toll keep weight 0: rare words say nothing about a grade.
@@ -137,24 +150,71 @@ def fit_and_set_limit(features: list[np.ndarray], grades: np.ndarray, held_out:
 
 
 def learn_grades(docs: DataFrame, labels: DataFrame,
-                 rated_docs: int = RATED_DOCS) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
-    """Fit on about ``rated_docs`` rated documents, drawn in a hash order; only their features reach the driver."""
+                 fit_docs: int = FIT_DOCS) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
+    """The models and the limit of :func:`fit_and_set_limit`, learned from every rated document.
+
+    Up to ``fit_docs`` documents are fitted at once, more of them in shares (see :func:`_learn_in_shares`).
+    """
     by_poor, by_toxic = grades_of(labels)
     rated = (labels.select("doc_id", by_poor.alias("by_poor"), by_toxic.alias("by_toxic"))
              .where("by_poor is not null").dropDuplicates(["doc_id"]))
-    share = min(1.0, rated_docs / max(rated.count(), 1))
-    drawn = rated.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(text_features, na_action=None)
 
-    # The drawn ids are about rated_docs at most, so they fit every task.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-              .select("by_poor", "by_toxic", features("text").alias("features"),
-                      (F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(4)) == 0).alias("held_out")).toPandas())
-    return fit_and_set_limit(list(sample["features"]), sample[["by_poor", "by_toxic"]].to_numpy(int),
-                             sample["held_out"].to_numpy(bool))
+    known = materialize(docs.select("doc_id", "text").join(rated, "doc_id")
+                        .select("doc_id", "by_poor", "by_toxic", features("text").alias("features")), "rated_features")
+    count = known.count()
+    if count > fit_docs:
+        return _learn_in_shares(known, max(HELD_OUT, math.ceil(count / fit_docs)))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    rows = known.withColumn("held_out", held_out).toPandas()
+    return fit_and_set_limit(list(rows["features"]), rows[["by_poor", "by_toxic"]].to_numpy(int),
+                             rows["held_out"].to_numpy(bool))
+
+
+def _learn_in_shares(known: DataFrame, shares: int, clean_loss: float = CLEAN_LOSS) -> tuple[list[tuple[np.ndarray, np.ndarray]], float]:
+    """Average the models of ``shares`` equal shares of the rated documents.
+
+    The limit is set by the average without every fourth share, on all texts of those shares.
+    """
+    known = known.withColumn("share", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(shares)))
+
+    def fit_share(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id", kind="stable")
+        weights, thresholds = fit_grades(list(rows["features"]), rows["grade"].to_numpy(int))
+        used = np.flatnonzero(weights)
+        return pd.DataFrame({"share": rows["share"].iloc[0], "model": rows["model"].iloc[0],
+                             "place": np.append(used, BUCKETS + np.arange(len(thresholds))),
+                             "value": np.append(weights[used], thresholds)})
+
+    fits = known.select("doc_id", "share", "features", F.posexplode(F.array("by_poor", "by_toxic")).alias("model", "grade"))
+    parts = materialize(fits.repartition(4 * shares, "share", "model").groupBy("share", "model")
+                        .applyInPandas(fit_share, "share long, model int, place int, value double"), "share_models")
+
+    def average(some: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        # Values are added in order of size, so that reruns agree to the last digit.
+        added = F.aggregate(F.array_sort(F.collect_list("value")), F.lit(0.0), lambda total, v: total + v)
+        rows = some.groupBy("model", "place").agg(added.alias("total"), F.count("value").alias("fits")).toPandas()
+        models = []
+        for model in range(2):
+            of_model, values = rows[rows["model"] == model], np.zeros(BUCKETS + GRADES - 1)
+            values[of_model["place"]] = of_model["total"] / of_model["fits"].max()  # every fit has its thresholds
+            models.append((values[:BUCKETS], values[BUCKETS:]))
+        return models
+
+    sent = known.sparkSession.sparkContext.broadcast(average(parts.where(F.col("share") % HELD_OUT != 0)))
+
+    @F.pandas_udf("double")
+    def top_chance(features: pd.Series) -> pd.Series:
+        return pd.Series([grade_chances(f, sent.value)[-1] for f in features])
+
+    clean = known.where((F.col("share") % HELD_OUT == 0) & (F.col("by_poor") == GRADES - 1))
+    lost = int(clean_loss * max(clean.count() - 1, 0))
+    limit = (clean.select(top_chance("features").alias("chance")).orderBy("chance").limit(lost + 1)
+             .agg(F.max("chance")).first()[0])
+    return average(parts), limit or 0.0
 
 
 def quality_chances(spark: SparkSession, models: list[tuple[np.ndarray, np.ndarray]]) -> Column:

@@ -278,6 +278,21 @@ def test_texts_with_few_or_many_toxic_words_are_told_from_clean_ones():
     assert quality.fit_and_set_limit([], np.empty((0, 2), int), np.empty(0, bool))[1] == 0
 
 
+def test_every_rated_text_is_learned_from(spark):
+    share = F.pmod(F.xxhash64(F.col("id"), F.lit("share")), F.lit(4))
+    toxic = {r.id for r in spark.range(400).where(share == 1).orderBy("id").limit(4).collect()}
+    # Made-up texts; only four of them hold the toxic word.
+    docs = spark.createDataFrame([(i, " ".join([f"w{i % 7}", f"v{i % 5}", "rot" if i in toxic else "fine"])) for i in range(400)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(400)], "doc_id long, quality int, toxic int")
+    models, limit = quality.learn_grades(docs, labels, 100)
+    word = quality.text_features("rot")
+    assert all(weights[word].min() < 0 for weights, _ in models)
+    kept = {i for i, text in docs.collect() if quality.grade_chances(quality.text_features(text), models)[-1] >= limit}
+    assert len(kept) > 380 and 0 < limit < 1
+    assert all(np.array_equal(a, b) for a, b in zip(np.hstack(models[0]), np.hstack(quality.learn_grades(docs, labels, 100)[0][0])))
+
+
 def test_surrogates_are_distinct_consistent_and_alike(spark):
     texts = [f"mail a{i % 30}@b.org from 10.0.0.{i % 30 + 1} now" for i in range(60)]
     texts += ["Frau Anna Keller came. Keller left.", "Nothing to hide, version 2.0", None, ""]
