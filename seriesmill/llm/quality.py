@@ -79,6 +79,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, grade_count: int
     # Texts by feature: most weights are 0 after a few steps, and a score needs only the others.
     rows, counts = rows[np.argsort(columns, kind="stable")], np.bincount(columns, minlength=size)
     starts = np.cumsum(counts) - counts
+    used, spans, holders = np.empty(0, int), np.empty(0, int), np.empty(0, int)
     weight = 1 / np.maximum(np.bincount(grades, minlength=grade_count), 1)[grades]
     weight /= max(weight.sum(), 1e-9)
     # The thresholds are a first one and the logarithms of the gaps after it, which keeps their order.
@@ -86,10 +87,10 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, grade_count: int
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, STEPS + 1):
         weights, thresholds = state[:size], _thresholds(state[size:])
-        used = np.flatnonzero(weights)
-        spans = counts[used]
-        places = np.arange(spans.sum()) + np.repeat(starts[used] - np.cumsum(spans) + spans, spans)
-        score = np.bincount(rows[places], np.repeat(weights[used], spans), len(features))
+        if not np.array_equal(used, now := np.flatnonzero(weights)):
+            used, spans = now, counts[now]
+            holders = rows[np.arange(spans.sum()) + np.repeat(starts[used] - np.cumsum(spans) + spans, spans)]
+        score = np.bincount(holders, np.repeat(weights[used], spans), len(features))
         tail = 1 / (1 + np.exp(np.clip(thresholds[:, None] - score, -30, 30)))
         tails = np.vstack([np.ones(len(features)), tail, np.zeros(len(features))])
         upper, lower = tails[grades, np.arange(len(features))], tails[grades + 1, np.arange(len(features))]
@@ -163,7 +164,8 @@ def learn_grades(docs: DataFrame, labels: DataFrame,
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(text_features, na_action=None)
 
-    known = materialize(docs.select("doc_id", "text").join(rated, "doc_id")
+    # Ratings grow with the documents, so they are not sent to every task.
+    known = materialize(docs.select("doc_id", "text").join(rated.hint("merge"), "doc_id")
                         .select("doc_id", "by_poor", "by_toxic", features("text").alias("features")), "rated_features")
     count = known.count()
     if count > fit_docs:
@@ -183,14 +185,16 @@ def _learn_in_shares(known: DataFrame, shares: int, clean_loss: float = CLEAN_LO
 
     def fit_share(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", kind="stable")
-        weights, thresholds = fit_grades(list(rows["features"]), rows["grade"].to_numpy(int))
-        used = np.flatnonzero(weights)
-        return pd.DataFrame({"share": rows["share"].iloc[0], "model": rows["model"].iloc[0],
-                             "place": np.append(used, BUCKETS + np.arange(len(thresholds))),
-                             "value": np.append(weights[used], thresholds)})
-
-    fits = known.select("doc_id", "share", "features", F.posexplode(F.array("by_poor", "by_toxic")).alias("model", "grade"))
-    parts = materialize(fits.repartition(4 * shares, "share", "model").groupBy("share", "model")
+        features, models = list(rows["features"]), []
+        for model, grades in enumerate(("by_poor", "by_toxic")):
+            weights, thresholds = fit_grades(features, rows[grades].to_numpy(int))
+            used = np.flatnonzero(weights)
+            models.append(pd.DataFrame({"share": rows["share"].iloc[0], "model": model,
+                                        "place": np.append(used, BUCKETS + np.arange(len(thresholds))),
+                                        "value": np.append(weights[used], thresholds)}))
+        return pd.concat(models)
+
+    parts = materialize(known.repartition(4 * shares, "share").groupBy("share")
                         .applyInPandas(fit_share, "share long, model int, place int, value double"), "share_models")
 
     def average(some: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
