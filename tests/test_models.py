@@ -112,3 +112,22 @@ def test_settings_that_differ_in_tree_count_share_one_fit(monkeypatch):
     for a, b in zip(alone, trees.fit_all(x, y, settings)):
         assert all(np.array_equal(a[k], b[k], equal_nan=True) for k in a)
     assert len(fits) == 2
+
+
+def test_first_split_is_the_best_of_all_splits():
+    """The learner's first tree splits where trying every value of every column finds the greatest gain."""
+    rng = np.random.default_rng(3)
+    x, y = np.round(rng.normal(size=(60, 4)), 1), rng.normal(size=60)
+    p = BoostParams(max_depth=1, n_estimators=1, min_child_weight=3, reg_alpha=0.1, reg_lambda=0.5, gamma=0.01)
+    g, best = y.mean() - y, (0.0, -1)
+
+    def score(part):
+        return max(abs(part.sum()) - p.reg_alpha, 0) ** 2 / (len(part) + p.reg_lambda)
+
+    for column in range(4):
+        for cut in np.unique(x[:, column])[1:]:
+            left = x[:, column] < cut
+            if min(left.sum(), (~left).sum()) >= 3:
+                best = max(best, ((score(g[left]) + score(g[~left]) - score(g)) / 2 - p.gamma, column))
+    model = fit(x, y, p)
+    assert model["feature"][0, 0] == best[1] and np.isclose(model["gain"][0, 0], best[0])
