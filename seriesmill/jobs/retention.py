@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.operators.replay import usable_entries
+from seriesmill.schemas import BAR_VALUE_COLUMNS
 from seriesmill.session import checkpoint_root, materialize, new_run_id
 from seriesmill.sources.payloads import decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
@@ -28,8 +29,9 @@ def response_uses(decoded: DataFrame, series_spec: DataFrame) -> DataFrame:
     latest = entries.where(rebuilt).groupBy("series_id").agg(F.max(stamp)["fetch_id"].alias("fetch_id")).select("fetch_id")
     whole = dated.where(rebuilt).select("fetch_id", "date").distinct().join(latest, "fetch_id", "left_semi").select("fetch_id")
     used = winners.unionByName(whole).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("days_used"))
-    responses = decoded.groupBy("fetch_id").agg(
-        F.any_value(F.struct("series_id", "feed", "fetched_at", "reason")).alias("response")).select("fetch_id", "response.*")
+    facts = ["series_id", "feed", "fetched_at", "reason"]
+    responses = decoded.select("fetch_id", *facts).distinct().groupBy("fetch_id").agg(
+        F.any_value(F.struct(*facts)).alias("response")).select("fetch_id", "response.*")
     last = responses.where("reason is null").groupBy("series_id", "feed").agg(
         F.max(stamp)["fetch_id"].alias("fetch_id")).select("fetch_id", F.lit(True).alias("is_last"))
     days = F.coalesce("days_used", F.lit(0)).cast("bigint")
@@ -39,16 +41,17 @@ def response_uses(decoded: DataFrame, series_spec: DataFrame) -> DataFrame:
         .otherwise(F.lit("superseded")).alias("decision"))
 
 
-def split_landing(payloads: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed rows to keep and rows to archive, each response once.
+def decided_landing(payloads: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Landed rows, each response once, with its ``decision``.
 
-    Only responses that landed more than once are moved between tasks to drop
-    their copies; the bodies of all others stay where they are read.
+    Bodies move between tasks once: joining the decisions brings the copies of a response together.
     """
-    copies = payloads.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
-    marked = payloads.join(decisions.select("fetch_id", "decision").join(copies, "fetch_id"), "fetch_id")
-    once = marked.where("copies = 1").unionByName(marked.where("copies > 1").dropDuplicates(["fetch_id"]))
-    kept = F.col("decision") == "keep"
+    return payloads.join(decisions.select("fetch_id", "decision"), "fetch_id").dropDuplicates(["fetch_id"])
+
+
+def split_landing(payloads: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed rows to keep and rows to archive, each response once."""
+    once, kept = decided_landing(payloads, decisions), F.col("decision") == "keep"
     return once.where(kept).select(*payloads.columns), once.where(~kept).select(*payloads.columns)
 
 
@@ -59,10 +62,13 @@ def prune_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     series the same rows as before, and ``feed_payloads_archive`` with all others.
     """
     t = Tables(spark, data_dir)
-    decoded = materialize(decode_landing(t.feed_payloads, t.series_spec), "decoded")
-    decisions = materialize(response_uses(decoded, t.series_spec), "response_uses")
-    kept, archived = split_landing(t.feed_payloads, decisions)
-    store, run_id = SnapshotStore(spark, f"{checkpoint_root(spark)}/landing"), new_run_id()
-    store.write("feed_payloads", kept, run_id)
-    store.write("feed_payloads_archive", archived, run_id)
+    decoded = decode_landing(t.feed_payloads, t.series_spec)
+    # Which response wins a day depends on its time alone, so no number is read from the texts.
+    dates = materialize(decoded.drop(*BAR_VALUE_COLUMNS, "value", "mode"), "dates")
+    none = F.lit(None).cast("double")
+    decisions = materialize(response_uses(dates.withColumns({"open": none, "value": none}), t.series_spec), "response_uses")
+    store = SnapshotStore(spark, f"{checkpoint_root(spark)}/landing")
+    table = F.when(F.col("decision") == "keep", "feed_payloads").otherwise("feed_payloads_archive")
+    store.write_tables(decided_landing(t.feed_payloads, decisions).withColumn("table", table).drop("decision"),
+                       ["feed_payloads", "feed_payloads_archive"], new_run_id())
     return decisions

@@ -67,6 +67,16 @@ class SnapshotStore:
         self._commit(table_name, snapshot_id, path, fmt)
         return path
 
+    def write_tables(self, df: DataFrame, names: list[str], snapshot_id: str) -> None:
+        """Write a new snapshot of each of ``names`` in one pass over ``df``, whose column ``table`` names each row's table."""
+        root = f"{self.root}/{'-'.join(names)}/{snapshot_id}"
+        df.write.mode("errorifexists").partitionBy("table").parquet(root)
+        for name in names:
+            if self.exists(f"{root}/table={name}"):
+                self._commit(name, snapshot_id, f"{root}/table={name}", "parquet")
+            else:
+                self.write(name, self.spark.createDataFrame([], df.drop("table").schema), snapshot_id)
+
     def _commit(self, table_name: str, snapshot_id: str, path: str, fmt: str) -> None:
         record = self.spark.createDataFrame(
             [(table_name, snapshot_id, path, fmt, datetime.now(timezone.utc))], COMMIT_SCHEMA)

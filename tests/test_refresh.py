@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import refresh as R
 from seriesmill.sources.payloads import decode_landing
+from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.tables import Tables
 
 
@@ -44,3 +45,10 @@ def test_one_series_failing_leaves_others_alone(spark, data_root):
     assert _rows(good) == _rows(bad.where(F.col("series_id") != victim))
     kept = t.bar_history.where(F.col("series_id") == victim).dropDuplicates(["series_id", "date"])
     assert _rows(bad.where(F.col("series_id") == victim)) == _rows(kept.select(*bad.columns))
+
+
+def test_several_tables_are_written_in_one_pass(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.write_tables(spark.createDataFrame([(1, "x"), (2, "x")], "id int, table string"), ["x", "y"], "first")
+    assert sorted(r.id for r in store.read("x").collect()) == [1, 2]
+    assert store.read("y").columns == ["id"] and store.read("y").count() == 0
