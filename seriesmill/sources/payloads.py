@@ -258,14 +258,16 @@ def explode_bar_fields(payloads: DataFrame) -> DataFrame:
 
 
 def bar_field_values(payloads: DataFrame) -> DataFrame:
-    """Every raw bar field of usable bodies: ``fetch_id, date, field, raw, value``."""
-    days = explode_bar_fields(payloads)
-    fields = F.array(*[F.struct(F.lit(name).alias("field"),
-                                F.element_at(F.col("fields"), F.lit(name)).alias("raw"))
-                       for name, _ in BAR_FIELDS])
+    """Every raw bar field of usable bodies: ``fetch_id, date, field, raw, value``.
+
+    Landed copies are removed on rows that hold a whole day, before its fields become rows of their own.
+    """
+    days = (explode_bar_fields(payloads)
+            .select("fetch_id", "date", *[F.element_at("fields", F.lit(name)).alias(c) for name, c in BAR_FIELDS])
+            .dropDuplicates(["fetch_id", "date"]))
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(c).alias("raw")) for name, c in BAR_FIELDS])
     return (days.select("fetch_id", "date", F.explode(fields).alias("f"))
-            .select("fetch_id", "date", "f.field", "f.raw", coerce_number(F.col("f.raw")).alias("value"))
-            .dropDuplicates(["fetch_id", "date", "field"]))
+            .select("fetch_id", "date", "f.field", "f.raw", coerce_number(F.col("f.raw")).alias("value")))
 
 
 def indicator_value_check(payloads: DataFrame) -> DataFrame:

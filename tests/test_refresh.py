@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from seriesmill.plans import refresh as R
-from seriesmill.sources.payloads import decode_landing
+from seriesmill.schemas import TABLES
+from seriesmill.sources.payloads import bar_field_values, decode_landing
 from seriesmill.sources.snapshots import SnapshotStore
 from seriesmill.sources.tables import Tables
 
@@ -47,6 +48,29 @@ def test_one_series_failing_leaves_others_alone(spark, data_root):
     assert _rows(bad.where(F.col("series_id") == victim)) == _rows(kept.select(*bad.columns))
 
 
+# A response made up for the tests, landed twice.
+BODY = '{"Time Series (Daily)": {"2024-01-02": {"1. open": "1.5", "2. high": "n/a"}, "2024-01-03": {"1. open": "1e999"}}}'
+
+
+def _landed_twice(spark):
+    row = {"fetch_id": 1, "series_id": "a", "feed": "bars", "payload": BODY}
+    schema = TABLES["feed_payloads"]
+    return spark.createDataFrame([tuple(row.get(name) for name in schema.fieldNames())] * 2, schema)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_go_before_a_day_becomes_a_row_for_each_field(spark):
+    fields = bar_field_values(_landed_twice(spark))
+    assert fields.count() == 10
+    assert {(r.field, r.raw, r.value) for r in fields.collect() if r.raw is not None} == {
+        ("1. open", "1.5", 1.5), ("2. high", "n/a", None), ("1. open", "1e999", None)}
+    plan = _plan(fields)
+    assert plan.index("Generate") < plan.index("Aggregate")  # the last step comes first
+
+
 def test_several_tables_are_written_in_one_pass(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.write_tables(spark.createDataFrame([(1, "x"), (2, "x")], "id int, table string"), ["x", "y"], "first")
