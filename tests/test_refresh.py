@@ -71,6 +71,15 @@ def test_copies_go_before_a_day_becomes_a_row_for_each_field(spark):
     assert plan.index("Generate") < plan.index("Aggregate")  # the last step comes first
 
 
+def test_merged_days_are_computed_once(spark):
+    spec = spark.createDataFrame([("a", "bars", None, False)],
+                                 "series_id string, recipe string, floor_date date, drop_leading boolean")
+    history = spark.createDataFrame([], TABLES["bar_history"])
+    bars = R.stage_bar_series(spec, decode_landing(_landed_twice(spark)), history)
+    assert "max_by" not in _plan(bars)
+    assert [(str(r.date), r.open) for r in bars.orderBy("date").collect()] == [("2024-01-02", 1.5), ("2024-01-03", 1.5)]
+
+
 def test_several_tables_are_written_in_one_pass(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     store.write_tables(spark.createDataFrame([(1, "x"), (2, "x")], "id int, table string"), ["x", "y"], "first")
