@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_iso_date(text: Column) -> Column:
-    """The date ``text`` names, or null unless it is a real ``yyyy-MM-dd`` date."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, ISO_DATE_FORMAT))
+    """The date ``text`` names, or null unless it is a real ``yyyy-MM-dd`` date.
+
+    The cast reads such a text several times faster than a parser with a format; the pattern rules out the other
+    spellings that it accepts.
+    """
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def is_iso_date(text: Column) -> Column:

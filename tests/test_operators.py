@@ -127,6 +127,15 @@ def test_numeric_coerce_and_dates(spark):
     assert parsed == [dt.date(2026, 3, 2), None, None, None]
 
 
+def test_days_are_read_without_a_format_and_only_in_full(spark):
+    texts = ["2024-02-29", "0001-01-01", "2023-02-29", "2024-13-01", "2024-01-01\n", " 2024-01-01", "2024-1-1", "2024-01",
+             "+2024-01-01", "2024-01-01T00", "", None]
+    days = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse_iso_date(F.col("t")).alias("date"))
+    assert _col(days, "date", "i") == [dt.date(2024, 2, 29), dt.date(1, 1, 1)] + [None] * 10
+    # A parser with a format takes several times as long, for each entry of every response.
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_late_landings_matches_brute_force(spark):
     from seriesmill.operators.monitoring import late_landings
     rng = np.random.default_rng(3)
